@@ -142,3 +142,87 @@ def load_and_report(spark: SparkSession, data_dir: str, warehouse: str | None =
                  F.sum(reports.REVENUE).alias("total_backfill_revenue"))
             .withColumn("duplicates_removed", F.lit(summary.duplicates).cast("bigint"))
             .orderBy(F.col("day").asc_nulls_last(), F.col("hour").asc_nulls_last()))
+
+
+# Reference SQL (DuckDB); the shared CTEs are in
+# `impressa.plans.inputs.CONFORMED_RECORDS_CTE`.
+
+def _with(body: str) -> str:
+    from impressa.plans.inputs import CONFORMED_RECORDS_CTE
+    return f"WITH {CONFORMED_RECORDS_CTE}\n{body.lstrip()}"
+
+
+def _newest(source: str) -> str:
+    from impressa.plans.inputs import duck_newest_row_sql
+    return duck_newest_row_sql(source)
+
+
+def _facts() -> str:
+    from impressa.schema import FACT_NAMES
+    return ", ".join(FACT_NAMES)
+
+
+INGEST_NEW_FILES_SQL = _with(_newest(
+    f"SELECT {_facts()} FROM new_valid UNION ALL SELECT {_facts()} FROM ad_data"))
+
+LOAD_FIRST_ROWS_PER_FILE_SQL = _with(_newest(
+    f"SELECT {_facts()} FROM new_valid WHERE line_no <= 1000 "
+    f"UNION ALL SELECT {_facts()} FROM ad_data"))
+
+REBUILD_FROM_LANDING_SQL = _with(_newest(f"SELECT {_facts()} FROM valid"))
+
+MERGE_ALL_LANDED_SQL = _with(_newest(
+    f"SELECT {_facts()} FROM valid UNION ALL SELECT {_facts()} FROM ad_data"))
+
+APPEND_TABLE_SQL = _with(
+    f"SELECT {_facts()} FROM ad_data UNION ALL SELECT {_facts()} FROM new_valid")
+
+INGEST_RUN_SUMMARY_SQL = _with(f"""
+SELECT *, rows_merged - rows_kept AS duplicates FROM (
+SELECT (SELECT count(*) FROM landing_objects) AS objects_listed,
+       (SELECT count(*) FROM new_objects) AS objects_new,
+       (SELECT count(*) FROM landing_objects) - (SELECT count(*) FROM loadable) AS objects_skipped,
+       (SELECT count(*) FROM conformed WHERE object_id IN (SELECT object_id FROM new_objects))
+         AS records_read,
+       (SELECT count(*) FROM conformed WHERE object_id IN (SELECT object_id FROM new_objects)
+          AND len(violations) > 0) AS records_invalid,
+       (SELECT count(*) FROM new_valid) + (SELECT count(*) FROM ad_data) AS rows_merged,
+       (SELECT count(*) FROM ({_newest(
+           f"SELECT {_facts()} FROM new_valid UNION ALL SELECT {_facts()} FROM ad_data")}))
+         AS rows_kept)""")
+
+RECORD_PROCESSED_FILES_SQL = _with("""
+SELECT filename, count(*) AS entries FROM (
+  SELECT filename FROM processed_files
+  UNION ALL SELECT DISTINCT base_name AS filename FROM new_objects)
+GROUP BY filename""")
+
+# Daily runs in closed form: a base name is loaded on the first upload day of
+# its loadable objects (objects of that name created that day are all read),
+# and a key first enters the table on the first run that brings it.
+CATCH_UP_DAILY_RUNS_SQL = _with("""
+, days AS (SELECT DISTINCT CAST(created_at AS DATE) AS run_day FROM landing_objects),
+eligible AS (
+  SELECT *, CAST(created_at AS DATE) AS day FROM loadable o
+  WHERE NOT EXISTS (SELECT 1 FROM processed_files p WHERE p.filename = o.base_name)),
+loaded AS (
+  SELECT * FROM eligible e
+  WHERE e.day = (SELECT min(day) FROM eligible f WHERE f.base_name = e.base_name)),
+run_records AS (
+  SELECT v.orderid, v.lineitemid, v.keypart, l.day FROM valid v
+  JOIN loaded l ON v.object_id = l.object_id),
+first_seen AS (
+  SELECT orderid, lineitemid, keypart, min(day) AS day FROM (
+    SELECT orderid, lineitemid, keypart, DATE '0001-01-01' AS day FROM ad_data
+    UNION ALL SELECT * FROM run_records) GROUP BY 1, 2, 3),
+per_day AS (
+  SELECT d.run_day,
+         (SELECT count(*) FROM loaded l WHERE l.day = d.run_day) AS objects_loaded,
+         (SELECT count(*) FROM run_records r WHERE r.day = d.run_day) AS records_valid,
+         (SELECT count(*) FROM first_seen f WHERE f.day <= d.run_day) AS table_rows
+  FROM days d)
+SELECT run_day, objects_loaded, records_valid,
+       records_valid + coalesce(lag(table_rows) OVER (ORDER BY run_day),
+                                (SELECT count(*) FROM ad_data)) - table_rows AS duplicates,
+       table_rows
+FROM per_day""")

@@ -96,3 +96,143 @@ def duplicates_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = new_objects(inputs.listing(spark, data_dir), inputs.ledger(spark, data_dir))
     return merge_ops.duplicates_per_file(_new_batch(spark, data_dir),
                                          inputs.stored(spark, data_dir), fresh)
+
+
+# Reference SQL (DuckDB); the common table expressions are in
+# `impressa.plans.inputs.CONFORMED_RECORDS_CTE`.
+
+def _with(body: str) -> str:
+    """Prefix the shared CTEs; a body starting with `,` adds more CTEs first."""
+    from impressa.plans.inputs import CONFORMED_RECORDS_CTE
+    return f"WITH {CONFORMED_RECORDS_CTE}\n{body.lstrip()}"
+
+
+def _fact_list() -> str:
+    return ", ".join(FACT_NAMES)
+
+
+CONFORM_TO_SCHEMA_SQL = _with(f"SELECT object_id, line_no, {_fact_list()} FROM conformed")
+
+PARSE_EVENT_TIME_SQL = _with("SELECT object_id, line_no, time FROM conformed")
+
+COERCE_FLAGS_SQL = _with(
+    "SELECT object_id, line_no, " + ", ".join(FLAG_COLUMNS) + " FROM conformed")
+
+CHECK_CONSTRAINTS_SQL = _with(
+    "SELECT object_id, line_no, violations FROM conformed WHERE len(violations) > 0")
+
+VIOLATIONS_BY_RULE_SQL = _with("""
+SELECT object_id, violation, count(*) AS records
+FROM (SELECT object_id, unnest(violations) AS violation FROM conformed)
+GROUP BY 1, 2""")
+
+ROWS_PER_FILE_SQL = _with("""
+SELECT l.object_id, l.path,
+       count(c.object_id) AS records,
+       count(c.object_id) FILTER (WHERE len(c.violations) = 0) AS valid_records,
+       count(c.object_id) FILTER (WHERE len(c.violations) > 0) AS invalid_records,
+       min(c.time) FILTER (WHERE len(c.violations) = 0) AS min_time,
+       max(c.time) FILTER (WHERE len(c.violations) = 0) AS max_time
+FROM loadable l LEFT JOIN conformed c ON c.object_id = l.object_id
+GROUP BY l.object_id, l.path""")
+
+LATE_ARRIVAL_PROFILE_SQL = _with("""
+, lags AS (
+  SELECT CAST(time AS DATE) AS day,
+         (epoch_us(created_at) - epoch_us(time)) / 60000000.0 AS lag
+  FROM valid WHERE time IS NOT NULL),
+ranked AS (
+  SELECT day, lag, row_number() OVER (PARTITION BY day ORDER BY lag) AS r,
+         count(*) OVER (PARTITION BY day) AS n
+  FROM lags)
+SELECT day, max(n) AS records,
+       max(lag) FILTER (WHERE r = CAST(ceil(n * 0.5) AS BIGINT)) AS lag_p50_minutes,
+       max(lag) FILTER (WHERE r = CAST(ceil(n * 0.95) AS BIGINT)) AS lag_p95_minutes,
+       max(lag) AS lag_max_minutes
+FROM ranked GROUP BY day""")
+
+TOP_KEYS_BY_RECORDS_SQL = _with("""
+, counts AS (SELECT orderid, lineitemid, keypart, count(*) AS records FROM valid GROUP BY 1, 2, 3),
+ranked AS (SELECT *, CAST(rank() OVER (ORDER BY records DESC) AS INTEGER) AS rank FROM counts)
+SELECT * FROM ranked WHERE rank <= 20""")
+
+KEY_VERSION_COUNTS_SQL = _with(f"""
+, rows_ AS (SELECT {_fact_list()} FROM valid UNION ALL SELECT {_fact_list()} FROM ad_data)
+SELECT orderid, lineitemid, keypart, count(*) AS rows, count(DISTINCT time) AS distinct_times,
+       max(time) AS latest_time
+FROM rows_ GROUP BY 1, 2, 3 HAVING count(*) >= 2""")
+
+
+def _dedup_sql() -> str:
+    from impressa.plans.inputs import duck_newest_row_sql
+    return _with(duck_newest_row_sql("SELECT * FROM valid"))
+
+
+DEDUP_KEEP_LATEST_SQL = _dedup_sql()
+
+DUPLICATE_COUNT_SQL = _with("""
+SELECT (SELECT count(*) FROM new_valid) + (SELECT count(*) FROM ad_data)
+     - (SELECT count(*) FROM (SELECT DISTINCT orderid, lineitemid, keypart FROM new_valid
+                              UNION SELECT DISTINCT orderid, lineitemid, keypart FROM ad_data))
+       AS duplicates""")
+
+
+def _merge_outcome_sql() -> str:
+    from impressa.plans.inputs import duck_newest_row_sql
+    facts = _fact_list()
+    winners = duck_newest_row_sql(
+        f"SELECT {facts} FROM new_valid UNION ALL SELECT {facts} FROM ad_data")
+    stored_best = duck_newest_row_sql(f"SELECT {facts} FROM ad_data")
+    same = " AND ".join(f"w.{c} IS NOT DISTINCT FROM s.{c}" for c in FACT_NAMES)
+    return _with(f"""
+, winners AS ({winners}),
+stored_best AS ({stored_best}),
+batch_keys AS (SELECT DISTINCT orderid, lineitemid, keypart FROM new_valid),
+outcomes AS (
+  SELECT CASE WHEN s.orderid IS NULL THEN 'inserted'
+              WHEN b.orderid IS NULL THEN 'untouched'
+              WHEN {same} THEN 'kept' ELSE 'replaced' END AS outcome
+  FROM winners w
+  LEFT JOIN stored_best s ON w.orderid = s.orderid AND w.lineitemid = s.lineitemid
+                          AND w.keypart = s.keypart
+  LEFT JOIN batch_keys b ON w.orderid = b.orderid AND w.lineitemid = b.lineitemid
+                         AND w.keypart = b.keypart)
+SELECT outcome, count(*) AS keys FROM outcomes GROUP BY outcome""")
+
+
+MERGE_OUTCOME_COUNTS_SQL = _merge_outcome_sql()
+
+STALE_RECORDS_SQL = _with("""
+, stored_best AS (
+  SELECT orderid, lineitemid, keypart, time AS stored_time, impressionid AS stored_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY orderid, lineitemid, keypart
+                                 ORDER BY time DESC NULLS LAST, impressionid DESC NULLS LAST) rn
+    FROM ad_data) WHERE rn = 1)
+SELECT b.object_id, b.line_no, b.orderid, b.lineitemid, b.keypart, b.time, s.stored_time
+FROM new_valid b JOIN stored_best s
+  ON b.orderid = s.orderid AND b.lineitemid = s.lineitemid AND b.keypart = s.keypart
+WHERE (b.time IS NULL AND s.stored_time IS NOT NULL) OR b.time < s.stored_time
+   OR (b.time IS NOT DISTINCT FROM s.stored_time
+       AND ((b.impressionid IS NULL AND s.stored_id IS NOT NULL) OR b.impressionid < s.stored_id))
+""")
+
+DUPLICATES_PER_FILE_SQL = _with("""
+, rows_ AS (SELECT orderid, lineitemid, keypart, time, impressionid FROM new_valid
+            UNION ALL SELECT orderid, lineitemid, keypart, time, impressionid FROM ad_data),
+best AS (
+  SELECT orderid, lineitemid, keypart, time AS best_time, impressionid AS best_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY orderid, lineitemid, keypart
+                                 ORDER BY time DESC NULLS LAST, impressionid DESC NULLS LAST) rn
+    FROM rows_) WHERE rn = 1),
+flagged AS (
+  SELECT b.object_id,
+         ((b.time IS NULL AND s.best_time IS NOT NULL) OR b.time < s.best_time
+          OR (b.time IS NOT DISTINCT FROM s.best_time
+              AND ((b.impressionid IS NULL AND s.best_id IS NOT NULL)
+                   OR b.impressionid < s.best_id))) AS superseded
+  FROM new_valid b JOIN best s
+    ON b.orderid = s.orderid AND b.lineitemid = s.lineitemid AND b.keypart = s.keypart)
+SELECT o.object_id, o.path, count(f.object_id) AS records_valid,
+       count(f.object_id) FILTER (WHERE f.superseded) AS records_superseded
+FROM new_objects o LEFT JOIN flagged f ON f.object_id = o.object_id
+GROUP BY o.object_id, o.path""")

@@ -89,3 +89,54 @@ def approx_revenue_quantiles_per_buyer(spark: SparkSession, data_dir: str) -> Da
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole stored table, 46 columns, values unchanged."""
     return inputs.stored(spark, data_dir)
+
+
+# Reference SQL (DuckDB) for the reports above, over the view `ad_data`.
+
+RECORDS_PER_DAY_HOUR_SQL = """
+SELECT CAST(time AS DATE) AS day, CAST(hour(time) AS INTEGER) AS hour, count(*) AS record_count
+FROM ad_data GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
+
+REVENUE_PER_DAY_HOUR_SQL = """
+SELECT CAST(time AS DATE) AS date, CAST(hour(time) AS INTEGER) AS hour,
+       sum(estimatedbackfillrevenue) AS total_backfill_revenue
+FROM ad_data GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
+
+BUYER_SUMMARY_SQL = """
+SELECT buyer, count(*) AS record_count, sum(estimatedbackfillrevenue) AS total_revenue
+FROM ad_data GROUP BY buyer"""
+
+ADVERTISER_DEVICE_CATEGORIES_SQL = """
+SELECT DISTINCT advertiser, devicecategory AS device_category FROM ad_data"""
+
+RECORDS_PER_DAY_SQL = """
+SELECT CAST(time AS DATE) AS day, count(*) AS record_count FROM ad_data GROUP BY 1"""
+
+REVENUE_PER_DAY_SQL = """
+SELECT CAST(time AS DATE) AS day, sum(estimatedbackfillrevenue) AS total_backfill_revenue
+FROM ad_data GROUP BY 1"""
+
+BUYER_REVENUE_PER_DAY_SQL = """
+SELECT CAST(time AS DATE) AS day, buyer, count(*) AS record_count,
+       sum(estimatedbackfillrevenue) AS total_revenue
+FROM ad_data GROUP BY 1, 2"""
+
+ADVERTISER_DEVICE_CATEGORY_LISTS_SQL = """
+SELECT advertiser, list_sort(list_distinct(list(devicecategory))) AS device_categories
+FROM ad_data GROUP BY advertiser"""
+
+TOP_BUYERS_BY_REVENUE_SQL = """
+WITH totals AS (
+  SELECT buyer, sum(estimatedbackfillrevenue) AS total_revenue FROM ad_data
+  WHERE buyer IS NOT NULL AND estimatedbackfillrevenue IS NOT NULL GROUP BY buyer),
+ranked AS (
+  SELECT buyer, total_revenue,
+         CAST(rank() OVER (ORDER BY total_revenue DESC) AS INTEGER) AS rank FROM totals)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+KEY_UNIQUENESS_CHECK_SQL = """
+SELECT orderid, lineitemid, keypart, count(*) AS rows FROM ad_data
+GROUP BY orderid, lineitemid, keypart
+HAVING count(*) >= 2 OR orderid IS NULL OR lineitemid IS NULL OR keypart IS NULL"""
+
+SCAN_TABLE_SQL = "SELECT * FROM ad_data"
