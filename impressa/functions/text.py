@@ -48,8 +48,8 @@ def parse_event_time(c: Column | str) -> Column:
 def parse_integer(c: Column | str, type_name: str) -> Column:
     """`int` or `bigint` from integer text; NULL when malformed or out of range."""
     c = _col(c)
-    digits = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
-    return F.when(c.rlike(INTEGER_PATTERN), digits.try_cast(type_name))
+    # Once the pattern holds, the integer part is the text before the dot.
+    return F.when(c.rlike(INTEGER_PATTERN), F.substring_index(c, ".", 1).try_cast(type_name))
 
 
 def parse_double(c: Column | str) -> Column:

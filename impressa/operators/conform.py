@@ -44,23 +44,35 @@ def _text(name: str) -> str:
     return f"_text_{name}"
 
 
+def _violation_checks() -> list[tuple[Column, str]]:
+    """(condition, violation) pairs over converted columns and their kept text."""
+    checks: list[tuple[Column, str]] = []
+    for name in KEY:
+        source = F.col(_text(name)) if name in _CONVERTED else F.col(name)
+        checks.append((source.isNull(), f"missing_key:{name}"))
+    for name in _CONVERTED:
+        checks.append((F.col(_text(name)).isNotNull() & F.col(name).isNull(), f"bad_value:{name}"))
+    for name, limit in STRING_LIMITS.items():
+        checks.append((F.char_length(F.col(name)) > limit, f"too_long:{name}"))
+    return checks
+
+
 def violation_list() -> Column:
     """Ascending list of distinct violations (empty if none).
 
     It reads the converted columns and the `_text_` columns kept beside them,
-    so the conversions are not repeated inside the list.
+    so the conversions are not repeated inside the list. The list is only
+    built for rows that break some rule; valid rows get an empty list.
     """
-    checks: list[Column] = []
-    for name in KEY:
-        source = F.col(_text(name)) if name in _CONVERTED else F.col(name)
-        checks.append(F.when(source.isNull(), F.lit(f"missing_key:{name}")))
-    for name in _CONVERTED:
-        bad = F.col(_text(name)).isNotNull() & F.col(name).isNull()
-        checks.append(F.when(bad, F.lit(f"bad_value:{name}")))
-    for name, limit in STRING_LIMITS.items():
-        checks.append(F.when(F.char_length(F.col(name)) > limit, F.lit(f"too_long:{name}")))
+    checks = _violation_checks()
+    any_broken = checks[0][0]
+    for cond, _ in checks[1:]:
+        any_broken = any_broken | cond
+    entries = F.array(*[F.when(cond, F.lit(label)) for cond, label in checks])
     # array_except drops the NULL placeholders and repeats in one step.
-    return F.array_sort(F.array_except(F.array(*checks), F.array(F.lit(None).cast("string"))))
+    listed = F.array_sort(F.array_except(entries, F.array(F.lit(None).cast("string"))))
+    return F.when(F.coalesce(any_broken, F.lit(False)), listed).otherwise(
+        F.array().cast("array<string>"))
 
 
 def conform(text_records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -68,13 +80,20 @@ def conform(text_records: DataFrame, keep: list[str] | None = None) -> DataFrame
 
     `keep` names pass-through columns (for example `object_id`, `line_no`,
     `path`) placed before the 46 fact columns.
+
+    The list is wrapped so that it depends on `spark_partition_id()`, which
+    Catalyst treats as non-deterministic: a filter on `violations` (every
+    valid-records query has one) then stays above this projection instead of
+    being pushed below it with every conversion inlined, so each field is
+    converted once per record rather than twice.
     """
     keep = keep if keep is not None else [c for c in ("object_id", "line_no")
                                           if c in text_records.columns]
     typed = [_convert(n, t).alias(n) for n, t in FACT_COLUMNS]
     texts = [F.col(n).alias(_text(n)) for n in _CONVERTED]
     staged = text_records.select(*keep, *typed, *texts)
-    return staged.select(*keep, *FACT_NAMES, violation_list().alias("violations"))
+    pinned = F.when(F.spark_partition_id() >= 0, violation_list())
+    return staged.select(*keep, *FACT_NAMES, pinned.alias("violations"))
 
 
 def conform_to_schema(text_records: DataFrame) -> DataFrame:

@@ -58,6 +58,20 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the session's cores when it has fewer splits.
+
+    A small staged table can arrive in fewer Parquet row groups than there
+    are cores; the conversion work then runs on a few cores only. Large
+    inputs have many more splits than cores and are left as they are, with no
+    shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def staged_text_records(listing: DataFrame, raw: DataFrame) -> DataFrame:
     """Text records of loadable objects, with CSV missing-value markers nulled.
 
@@ -69,7 +83,7 @@ def staged_text_records(listing: DataFrame, raw: DataFrame) -> DataFrame:
     """
     objects = loadable_objects(listing).select(
         "object_id", "path", "base_name", "format", "layout", "created_at")
-    joined = raw.join(objects, "object_id")
+    joined = spread(raw).join(objects, "object_id")
     is_csv = F.col("layout") == F.lit("csv")
     fields = [F.when(is_csv, null_csv_tokens(c)).otherwise(F.col(c)).alias(c)
               for c in RAW_COLUMNS]
