@@ -74,6 +74,13 @@ def run_load(spark: SparkSession, listing: DataFrame, read_text: TextSource,
     """
     tag = tag or new_tag()
     summary = RunSummary(tag=tag)
+    if table.is_committed(tag):
+        # A replay of a run that already published (a restarted micro-batch):
+        # only the ledger entries may be missing.
+        if objects is not None:
+            ledger.record(objects.select("base_name"), tag)
+        summary.version = table.head()[0]
+        return summary
     identified = with_file_identity(listing)
     listed = identified.agg(F.count(F.lit(1)).alias("n"),
                             F.count(F.when(F.col("format").isNull(), 1)).alias("skipped")).first()

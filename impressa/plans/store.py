@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impressa.schema import FACT_NAMES, FACT_SCHEMA, LEDGER_SCHEMA
+from impressa.schema import FACT_SCHEMA, LEDGER_SCHEMA
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
@@ -38,7 +38,16 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -46,16 +55,19 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 class TableStore:
-    """The stored impression table as committed versions below `root`.
+    """A table (by default the impression table) as committed versions below `root`.
 
     `base_paths` are Parquet paths that make up version 0 (an existing table);
-    without them version 0 is empty.
+    without them version 0 is empty. `schema` is the table's schema.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base_paths: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, base_paths: list[str] | None = None,
+                 schema: T.StructType = FACT_SCHEMA):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_paths = list(base_paths or [])
+        self.schema = schema
+        self.columns = [f.name for f in schema.fields]
 
     @property
     def commits_path(self) -> str:
@@ -78,15 +90,15 @@ class TableStore:
         return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
 
     def read(self) -> DataFrame:
-        """The table as of the newest commit, 46 columns in table order."""
+        """The table as of the newest commit, columns in schema order."""
         _, paths = self.head()
         if not paths:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(*paths).select(*FACT_NAMES)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
 
     def _write(self, df: DataFrame) -> str:
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        df.select(*FACT_NAMES).write.mode("errorifexists").parquet(folder)
+        df.select(*self.columns).write.mode("errorifexists").parquet(folder)
         return folder
 
     def _commit(self, version: int, tag: str | None, paths: list[str]) -> None:
