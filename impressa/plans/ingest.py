@@ -5,7 +5,8 @@ One run does, in order:
 1. pick the objects to read: loadable objects whose base name the ledger has
    never recorded (or every loadable object for a rebuild or a full merge);
 2. read their text records, optionally only the first N of each object;
-3. convert them, setting invalid records aside with their violations;
+3. convert them and write the batch with each record's violations (invalid
+   records stay there, set aside, and are never merged);
 4. merge the valid records with the stored table, newest row per key, and
    publish the result as a new table version;
 5. only then record each loaded base name once in the ledger.
@@ -63,7 +64,7 @@ def run_load(spark: SparkSession, listing: DataFrame, read_text: TextSource,
              use_ledger: bool = True, use_history: bool = True,
              first_rows: int | None = None, deduplicate: bool = True,
              objects: DataFrame | None = None, tag: str | None = None,
-             quarantine_root: str | None = None) -> RunSummary:
+             batch_root: str | None = None) -> RunSummary:
     """Run one load and return its counts.
 
     `use_ledger=False` reads every loadable object (rebuild, full merge);
@@ -97,18 +98,23 @@ def run_load(spark: SparkSession, listing: DataFrame, read_text: TextSource,
         text = text.where(F.col("line_no") <= first_rows)
     conformed = conform(text, ["object_id", "line_no"])
 
-    quarantine_obs = Observation(f"read_{tag}")
-    checked = conformed.observe(
-        quarantine_obs,
-        F.count(F.lit(1)).alias("records_read"),
-        F.count(F.when(F.size("violations") > 0, 1)).alias("records_invalid"))
-    invalid = checked.where(F.size("violations") > 0).select("object_id", "line_no", "violations")
-    qroot = quarantine_root or f"{table.root}/quarantine"
-    invalid.write.mode("errorifexists").parquet(f"{qroot}/{tag}")
-    q = quarantine_obs.get
+    # The converted batch, with each record's violations, is written once to
+    # the store. Invalid records stay there, set aside with their violations;
+    # the merge reads the valid ones back, so files are parsed and converted
+    # once, and a lost executor recomputes from this table rather than from
+    # the landing files.
+    read_obs = Observation(f"read_{tag}")
+    batch_path = f"{batch_root or table.root + '/batches'}/{tag}"
+    (conformed.observe(read_obs,
+                       F.count(F.lit(1)).alias("records_read"),
+                       F.count(F.when(F.size("violations") > 0, 1)).alias("records_invalid"))
+     .write.mode("errorifexists").parquet(batch_path))
+    q = read_obs.get
     summary.records_read, summary.records_invalid = int(q["records_read"]), int(q["records_invalid"])
+    summary.extra["batch_path"] = batch_path
 
-    valid = conformed.where(F.size("violations") == 0).select(*FACT_NAMES)
+    staged = spark.read.parquet(batch_path)
+    valid = staged.where(F.size("violations") == 0).select(*FACT_NAMES)
     history = table.read() if use_history else None
     merged_input = union_with_history(valid, history) if history is not None else valid
 

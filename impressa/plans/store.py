@@ -177,6 +177,16 @@ class LedgerStore:
         entries.coalesce(1).write.mode("append").parquet(self.entries_path)
 
 
+def create_table_if_absent(spark: SparkSession, name: str, location: str) -> None:
+    """Register the impression table in the catalog at `location` unless it exists.
+
+    An existing table is left as it is.
+    """
+    from impressa.schema import FACT_DDL
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({FACT_DDL}) USING parquet "
+              f"LOCATION '{location}'")
+
+
 def new_tag() -> str:
     """A unique tag for one run."""
     return uuid.uuid4().hex

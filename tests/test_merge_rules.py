@@ -52,3 +52,16 @@ def test_batch_order_does_not_matter(spark):
     forward = keep_latest(fact_frame(spark, HISTORY + BATCH)).collect()
     backward = keep_latest(fact_frame(spark, list(reversed(BATCH + HISTORY)))).collect()
     assert sorted(map(tuple, forward), key=str) == sorted(map(tuple, backward), key=str)
+
+
+def test_column_helpers(spark):
+    from impressa.operators.columns import (drop_columns, lowercase_columns, sort_newest_first,
+                                            union_files)
+    a = spark.createDataFrame([("1", "x", "d")], "OrderId string, KeyPart string, Domain string")
+    b = spark.createDataFrame([("2",)], "OrderId string")
+    out = union_files([drop_columns(lowercase_columns(a)), lowercase_columns(b)])
+    assert out.columns == ["orderid", "keypart"]
+    assert sorted(map(tuple, out.collect()), key=str) == [("1", "x"), ("2", None)]
+    newest = sort_newest_first(fact_frame(spark, BATCH)).collect()
+    assert [r["impressionid"] for r in newest][:2] == ["n3", "n4"]
+    assert newest[-1]["time"] is None
