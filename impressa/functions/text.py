@@ -1,8 +1,13 @@
-"""Column expressions that turn landing text into typed values.
-
-All of these are built-in Spark expressions, so they run inside whole-stage
-code generation; none needs a Python UDF. Each returns NULL for text it cannot
-convert; `check_constraints` tells such values apart from real NULLs.
+"""Rules that turn landing text into typed values, as Spark SQL expressions.
+
+Each rule is written once, as SQL expression text over an input expression
+(`*_sql` functions); the column functions wrap that text with `F.expr`. Wide
+projections (49 text fields, 46 conversions) are built from the text with one
+`selectExpr` call, which keeps the cost of building a plan independent of the
+number of literals in it. All of these are built-in Spark expressions, so
+they run inside whole-stage code generation; none is a Python UDF. Each
+returns NULL for text it cannot convert; `check_constraints` tells such
+values apart from real NULLs.
 """
 
 from __future__ import annotations
@@ -23,49 +28,98 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for `text`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A quoted Spark SQL column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+_TOKENS = ", ".join(sql_string(t) for t in CSV_NULL_TOKENS)
 
 
-def null_csv_tokens(c: Column | str) -> Column:
+def null_csv_tokens_sql(x: str) -> str:
     """NULL when the whole text is a CSV missing-value marker, else the text."""
-    c = _col(c)
-    return F.when(c.isin(CSV_NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return f"CASE WHEN {x} IN ({_TOKENS}) THEN NULL ELSE {x} END"
 
 
-def parse_event_time(c: Column | str) -> Column:
-    """Wall-clock timestamp from event-time text, NULL when the text is no real time.
+def event_time_sql(x: str) -> str:
+    """Wall-clock timestamp from event-time text, NULL when it is no real time.
 
-    The separator between date and time is normalised to a space and the result
-    is cast without a zone, so the value never depends on the session zone. The
-    cast rejects impossible calendar values such as month 13 or 30 February.
+    The separator between date and time is normalised to a space and the
+    result is cast without a zone, so the value never depends on the session
+    zone. The cast rejects impossible values such as month 13 or 30 February.
     """
-    c = _col(c)
-    normalised = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 64))
-    return F.when(c.rlike(EVENT_TIME_PATTERN), normalised.try_cast("timestamp_ntz"))
+    return (f"CASE WHEN {x} RLIKE {sql_string(EVENT_TIME_PATTERN)} THEN "
+            f"try_cast(concat(substring({x}, 1, 10), ' ', substring({x}, 12)) AS TIMESTAMP_NTZ) END")
 
 
-def parse_integer(c: Column | str, type_name: str) -> Column:
-    """`int` or `bigint` from integer text; NULL when malformed or out of range."""
-    c = _col(c)
-    # Once the pattern holds, the integer part is the text before the dot.
-    return F.when(c.rlike(INTEGER_PATTERN), F.substring_index(c, ".", 1).try_cast(type_name))
+def integer_sql(x: str, type_name: str) -> str:
+    """`int` or `bigint` from integer text; NULL when malformed or out of range.
+
+    Once the pattern holds, the integer part is the text before the dot.
+    """
+    return (f"CASE WHEN {x} RLIKE {sql_string(INTEGER_PATTERN)} THEN "
+            f"try_cast(substring_index({x}, '.', 1) AS {type_name.upper()}) END")
 
 
-def parse_double(c: Column | str) -> Column:
+def double_sql(x: str) -> str:
     """Double from decimal or exponent text; NULL for anything else."""
-    c = _col(c)
-    return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
+    return f"CASE WHEN {x} RLIKE {sql_string(DOUBLE_PATTERN)} THEN try_cast({x} AS DOUBLE) END"
 
 
-def parse_flag(c: Column | str) -> Column:
+def flag_sql(x: str) -> str:
     """Truthiness of a flag: false only for `0` or `false` in any case.
 
     Every other text, and NULL, is true, as a missing or odd flag was read as
     set by the original load.
     """
-    c = _col(c)
-    return F.coalesce(~F.lower(c).isin("0", "false"), F.lit(True))
+    return f"coalesce(NOT (lower({x}) IN ('0', 'false')), true)"
+
+
+def conversion_sql(x: str, type_name: str) -> str:
+    """The conversion of text `x` to a fact column of type `type_name`."""
+    if type_name == "timestamp_ntz":
+        return event_time_sql(x)
+    if type_name in ("int", "bigint"):
+        return integer_sql(x, type_name)
+    if type_name == "double":
+        return double_sql(x)
+    if type_name == "boolean":
+        return flag_sql(x)
+    return x
+
+
+def null_csv_tokens(name: str) -> Column:
+    """Column form of `null_csv_tokens_sql` for a column name."""
+    return F.expr(null_csv_tokens_sql(sql_name(name)))
+
+
+def parse_event_time(name: str) -> Column:
+    """Column form of `event_time_sql` for a column name."""
+    return F.expr(event_time_sql(sql_name(name)))
+
+
+def parse_integer(name: str, type_name: str) -> Column:
+    """Column form of `integer_sql` for a column name."""
+    return F.expr(integer_sql(sql_name(name), type_name))
+
+
+def parse_double(name: str) -> Column:
+    """Column form of `double_sql` for a column name."""
+    return F.expr(double_sql(sql_name(name)))
+
+
+def parse_flag(name: str) -> Column:
+    """Column form of `flag_sql` for a column name."""
+    return F.expr(flag_sql(sql_name(name)))
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def base_name(path: Column | str) -> Column:

@@ -18,23 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from impressa.functions import parse_double, parse_event_time, parse_flag, parse_integer
+from impressa.functions.text import conversion_sql, sql_name, sql_string
 from impressa.schema import FACT_COLUMNS, FACT_NAMES, KEY, STRING_LIMITS
 
-
-def _convert(name: str, type_name: str) -> Column:
-    text = F.col(name)
-    if type_name == "timestamp_ntz":
-        return parse_event_time(text)
-    if type_name in ("int", "bigint"):
-        return parse_integer(text, type_name)
-    if type_name == "double":
-        return parse_double(text)
-    if type_name == "boolean":
-        return parse_flag(text)
-    return text
-
-
 # Columns whose text is kept next to the converted value, so a violation can
 # tell "no text" from "text that does not convert".
 _CONVERTED = [n for n, t in FACT_COLUMNS if t in ("timestamp_ntz", "int", "bigint", "double")]
@@ -44,35 +30,48 @@ def _text(name: str) -> str:
     return f"_text_{name}"
 
 
-def _violation_checks() -> list[tuple[Column, str]]:
-    """(condition, violation) pairs over converted columns and their kept text."""
-    checks: list[tuple[Column, str]] = []
+def _violation_checks() -> list[tuple[str, str]]:
+    """(condition, violation) pairs, as SQL over converted columns and kept text."""
+    checks: list[tuple[str, str]] = []
     for name in KEY:
-        source = F.col(_text(name)) if name in _CONVERTED else F.col(name)
-        checks.append((source.isNull(), f"missing_key:{name}"))
+        source = sql_name(_text(name)) if name in _CONVERTED else sql_name(name)
+        checks.append((f"{source} IS NULL", f"missing_key:{name}"))
     for name in _CONVERTED:
-        checks.append((F.col(_text(name)).isNotNull() & F.col(name).isNull(), f"bad_value:{name}"))
+        checks.append((f"{sql_name(_text(name))} IS NOT NULL AND {sql_name(name)} IS NULL",
+                       f"bad_value:{name}"))
     for name, limit in STRING_LIMITS.items():
-        checks.append((F.char_length(F.col(name)) > limit, f"too_long:{name}"))
+        checks.append((f"char_length({sql_name(name)}) > {limit}", f"too_long:{name}"))
     return checks
 
 
-def violation_list() -> Column:
-    """Ascending list of distinct violations (empty if none).
+def violation_sql() -> str:
+    """Ascending list of distinct violations (empty if none), as SQL.
 
     It reads the converted columns and the `_text_` columns kept beside them,
     so the conversions are not repeated inside the list. The list is only
     built for rows that break some rule; valid rows get an empty list.
     """
     checks = _violation_checks()
-    any_broken = checks[0][0]
-    for cond, _ in checks[1:]:
-        any_broken = any_broken | cond
-    entries = F.array(*[F.when(cond, F.lit(label)) for cond, label in checks])
+    any_broken = " OR ".join(f"({cond})" for cond, _ in checks)
+    entries = ", ".join(f"CASE WHEN {cond} THEN {sql_string(label)} END" for cond, label in checks)
     # array_except drops the NULL placeholders and repeats in one step.
-    listed = F.array_sort(F.array_except(entries, F.array(F.lit(None).cast("string"))))
-    return F.when(F.coalesce(any_broken, F.lit(False)), listed).otherwise(
-        F.array().cast("array<string>"))
+    listed = f"array_sort(array_except(array({entries}), array(CAST(NULL AS STRING))))"
+    return (f"CASE WHEN coalesce({any_broken}, false) THEN {listed} "
+            f"ELSE CAST(array() AS ARRAY<STRING>) END")
+
+
+def violation_list() -> Column:
+    """Column form of `violation_sql`."""
+    return F.expr(violation_sql())
+
+
+_TYPED_SQL = [f"{conversion_sql(sql_name(n), t)} AS {sql_name(n)}" for n, t in FACT_COLUMNS]
+_KEPT_TEXT_SQL = [f"{sql_name(n)} AS {sql_name(_text(n))}" for n in _CONVERTED]
+# The list depends on spark_partition_id(), which Catalyst treats as
+# non-deterministic: a filter on `violations` (every valid-records query has
+# one) then stays above the conversion projection instead of being pushed
+# below it with every conversion inlined, so each field converts once.
+_VIOLATIONS_SQL = f"CASE WHEN spark_partition_id() >= 0 THEN {violation_sql()} END AS violations"
 
 
 def conform(text_records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -80,20 +79,12 @@ def conform(text_records: DataFrame, keep: list[str] | None = None) -> DataFrame
 
     `keep` names pass-through columns (for example `object_id`, `line_no`,
     `path`) placed before the 46 fact columns.
-
-    The list is wrapped so that it depends on `spark_partition_id()`, which
-    Catalyst treats as non-deterministic: a filter on `violations` (every
-    valid-records query has one) then stays above this projection instead of
-    being pushed below it with every conversion inlined, so each field is
-    converted once per record rather than twice.
     """
     keep = keep if keep is not None else [c for c in ("object_id", "line_no")
                                           if c in text_records.columns]
-    typed = [_convert(n, t).alias(n) for n, t in FACT_COLUMNS]
-    texts = [F.col(n).alias(_text(n)) for n in _CONVERTED]
-    staged = text_records.select(*keep, *typed, *texts)
-    pinned = F.when(F.spark_partition_id() >= 0, violation_list())
-    return staged.select(*keep, *FACT_NAMES, pinned.alias("violations"))
+    kept = [sql_name(k) for k in keep]
+    staged = text_records.selectExpr(*kept, *_TYPED_SQL, *_KEPT_TEXT_SQL)
+    return staged.selectExpr(*kept, *[sql_name(n) for n in FACT_NAMES], _VIOLATIONS_SQL)
 
 
 def conform_to_schema(text_records: DataFrame) -> DataFrame:

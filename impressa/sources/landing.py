@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impressa.functions import base_name, null_csv_tokens, reader_format
+from impressa.functions import base_name, reader_format
+from impressa.functions.text import null_csv_tokens_sql, sql_name
 from impressa.schema import RAW_COLUMNS
 
 
@@ -84,8 +85,7 @@ def staged_text_records(listing: DataFrame, raw: DataFrame) -> DataFrame:
     objects = loadable_objects(listing).select(
         "object_id", "path", "base_name", "format", "layout", "created_at")
     joined = spread(raw).join(objects, "object_id")
-    is_csv = F.col("layout") == F.lit("csv")
-    fields = [F.when(is_csv, null_csv_tokens(c)).otherwise(F.col(c)).alias(c)
-              for c in RAW_COLUMNS]
-    return joined.select("object_id", "line_no", "path", "base_name", "format",
-                         "layout", "created_at", *fields)
+    fields = [f"CASE WHEN layout = 'csv' THEN {null_csv_tokens_sql(sql_name(c))} "
+              f"ELSE {sql_name(c)} END AS {sql_name(c)}" for c in RAW_COLUMNS]
+    return joined.selectExpr("object_id", "line_no", "path", "base_name", "format",
+                             "layout", "created_at", *fields)
