@@ -5,7 +5,7 @@ window sorted per group would put each group, perhaps a third of all rows, in
 one task. Instead:
 
 1. count values per group and per coarse bucket (`floor(value / width)`), an
-   aggregate that combines on the map side;
+   aggregate that combines on the map side (group sizes are sums of it);
 2. a running sum over the bucket histogram (a few thousand rows per group)
    finds the bucket holding rank k and the rank r inside it;
 3. only rows of those buckets are counted per distinct value, and a running
@@ -32,11 +32,16 @@ def nearest_rank_percentiles(df: DataFrame, group_cols: list[str], value_col: st
     of its own (groups are joined as one struct, where NULL equals NULL).
     """
     group = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0))
+    # The narrow (group, value, bucket) rows are read twice below; a reliable
+    # checkpoint in the shared folder keeps the input (which may be a scan and
+    # conversion of every landing record) from being computed twice.
     values = (df.select(group.alias("_g"), F.col(value_col).alias("_v"))
               .where(F.col("_v").isNotNull())
-              .withColumn("_b", F.floor(F.col("_v") / F.lit(width))))
+              .withColumn("_b", F.floor(F.col("_v") / F.lit(width)))
+              .checkpoint(eager=True))
 
-    counts = values.groupBy("_g").agg(F.count(F.lit(1)).alias("n"))
+    hist = values.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    counts = hist.groupBy("_g").agg(F.sum("_c").alias("n"))
     targets = counts.select("_g", F.explode(F.array(*[
         F.struct(F.lit(name).alias("_p"),
                  F.greatest(F.lit(1).cast("decimal(20,0)"),
@@ -44,7 +49,6 @@ def nearest_rank_percentiles(df: DataFrame, group_cols: list[str], value_col: st
                                    * F.lit(Decimal(str(p))))).cast("bigint").alias("_k"))
         for name, p in percentiles.items()])).alias("_t")).select("_g", "_t._p", "_t._k")
 
-    hist = values.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"))
     upto = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_cum", F.sum("_c").over(upto))
     located = (targets.join(hist, "_g")
