@@ -74,8 +74,8 @@ def double_sql(x: str) -> str:
 def flag_sql(x: str) -> str:
     """Truthiness of a flag: false only for `0` or `false` in any case.
 
-    Every other text, and NULL, is true, as a missing or odd flag was read as
-    set by the original load.
+    Every other text, and NULL, is true: a missing or odd flag counts as set,
+    which is how the stored table has always read them.
     """
     return f"coalesce(NOT (lower({x}) IN ('0', 'false')), true)"
 

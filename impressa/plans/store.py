@@ -13,7 +13,7 @@ A write that fails leaves an unreferenced folder that no reader ever sees, so
 readers keep the previous version. Nothing is deleted. Commits carry a tag; a
 write repeated under a tag that is already committed is skipped, which makes
 replays (a restarted stream's micro-batch) idempotent. One writer per root is
-assumed, as with the original single-process load.
+assumed: loads of one table run one after another.
 
 The ledger works the same way: entries are appended as small Parquet files
 tagged by the run that wrote them, on top of an optional base ledger table.
