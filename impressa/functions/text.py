@@ -80,8 +80,17 @@ def flag_sql(x: str) -> str:
     return f"coalesce(NOT (lower({x}) IN ('0', 'false')), true)"
 
 
-def conversion_sql(x: str, type_name: str) -> str:
-    """The conversion of text `x` to a fact column of type `type_name`."""
+def strict_flag_sql(x: str) -> str:
+    """Strict reading of a flag: Spark's boolean cast (`true`/`false`, `1`/`0`,
+    `yes`/`no`, ... in any case), NULL for anything else and for NULL."""
+    return f"try_cast({x} AS BOOLEAN)"
+
+
+def conversion_sql(x: str, type_name: str, flags: str = "truthy") -> str:
+    """The conversion of text `x` to a fact column of type `type_name`.
+
+    `flags` is `truthy` (the load's rule) or `cast` (strict booleans).
+    """
     if type_name == "timestamp_ntz":
         return event_time_sql(x)
     if type_name in ("int", "bigint"):
@@ -89,7 +98,7 @@ def conversion_sql(x: str, type_name: str) -> str:
     if type_name == "double":
         return double_sql(x)
     if type_name == "boolean":
-        return flag_sql(x)
+        return strict_flag_sql(x) if flags == "cast" else flag_sql(x)
     return x
 
 
@@ -113,9 +122,10 @@ def parse_double(name: str) -> Column:
     return F.expr(double_sql(sql_name(name)))
 
 
-def parse_flag(name: str) -> Column:
-    """Column form of `flag_sql` for a column name."""
-    return F.expr(flag_sql(sql_name(name)))
+def parse_flag(name: str, mode: str = "truthy") -> Column:
+    """Column form of `flag_sql` (or `strict_flag_sql` with mode `cast`)."""
+    x = sql_name(name)
+    return F.expr(strict_flag_sql(x) if mode == "cast" else flag_sql(x))
 
 
 def _col(c: Column | str) -> Column:

@@ -65,7 +65,11 @@ def violation_list() -> Column:
     return F.expr(violation_sql())
 
 
-_TYPED_SQL = [f"{conversion_sql(sql_name(n), t)} AS {sql_name(n)}" for n, t in FACT_COLUMNS]
+def _typed_sql(flags: str) -> list[str]:
+    return [f"{conversion_sql(sql_name(n), t, flags)} AS {sql_name(n)}" for n, t in FACT_COLUMNS]
+
+
+_TYPED_SQL = {mode: _typed_sql(mode) for mode in ("truthy", "cast")}
 _KEPT_TEXT_SQL = [f"{sql_name(n)} AS {sql_name(_text(n))}" for n in _CONVERTED]
 # The list depends on spark_partition_id(), which Catalyst treats as
 # non-deterministic: a filter on `violations` (every valid-records query has
@@ -74,16 +78,19 @@ _KEPT_TEXT_SQL = [f"{sql_name(n)} AS {sql_name(_text(n))}" for n in _CONVERTED]
 _VIOLATIONS_SQL = f"CASE WHEN spark_partition_id() >= 0 THEN {violation_sql()} END AS violations"
 
 
-def conform(text_records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def conform(text_records: DataFrame, keep: list[str] | None = None,
+            flags: str = "truthy") -> DataFrame:
     """Typed records with a `violations` column.
 
     `keep` names pass-through columns (for example `object_id`, `line_no`,
-    `path`) placed before the 46 fact columns.
+    `path`) placed before the 46 fact columns. `flags` chooses how flag text
+    reads: `truthy` (false only for `0` / `false`, the load's rule) or `cast`
+    (Spark's boolean cast, NULL for other text).
     """
     keep = keep if keep is not None else [c for c in ("object_id", "line_no")
                                           if c in text_records.columns]
     kept = [sql_name(k) for k in keep]
-    staged = text_records.selectExpr(*kept, *_TYPED_SQL, *_KEPT_TEXT_SQL)
+    staged = text_records.selectExpr(*kept, *_TYPED_SQL[flags], *_KEPT_TEXT_SQL)
     return staged.selectExpr(*kept, *[sql_name(n) for n in FACT_NAMES], _VIOLATIONS_SQL)
 
 

@@ -93,3 +93,12 @@ def test_missing_markers_only_in_csv(spark):
     raw = _text(spark, [_valid_base(buyer="NA"), _valid_base(buyer="NA")])
     got = {r["object_id"]: r["buyer"] for r in staged_text_records(listing, raw).collect()}
     assert got == {1: None, 2: "NA"}
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("true", True), ("FALSE", False), ("1", True), ("0", False), (None, None),
+    ("Pixel", None), ("2", None),
+])
+def test_strict_flag_mode(spark, text, expected):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(parse_flag("t", mode="cast")).first()[0] is expected
