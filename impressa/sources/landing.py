@@ -11,6 +11,8 @@ text table or from the file readers in `impressa.sources.files`.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,17 +38,34 @@ def loadable_objects(listing: DataFrame) -> DataFrame:
     return with_file_identity(listing).where(F.col("format").isNotNull())
 
 
+_SCHEME = re.compile(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?")
+
+def _strip_scheme(path: str) -> str:
+    return _SCHEME.sub("", path).rstrip("/")
+
+
+def listed_path(root: str, full: F.Column | None = None) -> F.Column:
+    """Listed path of a file: its decoded full path (by default the scanned
+    file's `_metadata.file_path`) after the landing root."""
+    prefix = _strip_scheme(root)
+    full = F.col("_metadata.file_path") if full is None else full
+    decoded = F.url_decode(full)
+    bare = F.regexp_replace(decoded, _SCHEME.pattern, "")
+    return F.substring(bare, len(prefix) + 2, 1 << 20)
+
+
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """List every file below `root`, at any depth, as a listing frame.
 
-    Only file metadata is read (the content column is pruned). `object_id` is
-    a hash of the path and `created_at` / `updated_at` the modification time,
-    as an object store lists it. Layout and header are unknown here.
+    Only file metadata is read (the content column is pruned). `path` is
+    relative to `root`, `object_id` a hash of it, and `created_at` /
+    `updated_at` the modification time, as an object store lists it. Layout
+    and header are unknown here; the CSV readers take headers from the files.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .load(root)
-             .select("path", "length", "modificationTime"))
+             .select(listed_path(root, F.col("path")).alias("path"), "length", "modificationTime"))
     modified = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
         F.xxhash64("path").alias("object_id"),
