@@ -42,6 +42,21 @@ def _load(spark: SparkSession, data_dir: str, warehouse: str | None, label: str,
     return summary, table, ledger
 
 
+def merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table the next incremental load would publish, computed without writing.
+
+    Valid records of the objects the ledger has not recorded, merged with the
+    stored table, newest row per key.
+    """
+    from impressa.operators.conform import valid_records
+    from impressa.operators.dedup import keep_latest, union_with_history
+    listing = inputs.listing(spark, data_dir)
+    fresh = new_objects(listing, inputs.ledger(spark, data_dir))
+    text = inputs.text_records(spark, data_dir).join(fresh.select("object_id"), "object_id",
+                                                     "left_semi")
+    return keep_latest(union_with_history(valid_records(text), inputs.stored(spark, data_dir)))
+
+
 def ingest_new_files(spark: SparkSession, data_dir: str, warehouse: str | None = None
                      ) -> DataFrame:
     """One incremental load; returns the published table."""

@@ -13,7 +13,7 @@ from impressa.operators import profiles
 from impressa.operators.dedup import keep_latest
 from impressa.operators.ledger import new_objects
 from impressa.plans import inputs
-from impressa.schema import FACT_NAMES, FLAG_COLUMNS
+from impressa.schema import FACT_NAMES, FLAG_COLUMNS, RAW_COLUMNS
 
 
 def _valid(conformed: DataFrame) -> DataFrame:
@@ -28,6 +28,21 @@ def _new_batch(spark: SparkSession, data_dir: str, keep=("object_id", "line_no")
     return _valid(conform_ops.conform(text, list(keep)))
 
 
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid records of new objects: path, line_no, violations and their text.
+
+    These are the records a load sets aside; their original text shows what a
+    delivery has to fix. The invalid side is small, so adaptive execution
+    broadcasts it when joining back to the text.
+    """
+    fresh = new_objects(inputs.listing(spark, data_dir), inputs.ledger(spark, data_dir))
+    text = inputs.text_records(spark, data_dir).join(
+        fresh.select("object_id"), "object_id", "left_semi")
+    invalid = conform_ops.check_constraints(text)
+    return (text.join(invalid, ["object_id", "line_no"])
+            .select("object_id", "path", "line_no", "violations", *RAW_COLUMNS))
+
+
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_ops.conform_to_schema(inputs.text_records(spark, data_dir))
 
@@ -118,6 +133,12 @@ PARSE_EVENT_TIME_SQL = _with("SELECT object_id, line_no, time FROM conformed")
 COERCE_FLAGS_SQL = _with(
     "SELECT object_id, line_no, " + ", ".join(FLAG_COLUMNS) + " FROM conformed")
 
+QUARANTINED_RECORDS_SQL = _with(
+    "SELECT t.object_id, t.path, t.line_no, c.violations, "
+    + ", ".join(f"t.{c}" for c in RAW_COLUMNS)
+    + " FROM texts t JOIN conformed c ON c.object_id = t.object_id AND c.line_no = t.line_no"
+    " WHERE len(c.violations) > 0 AND t.object_id IN (SELECT object_id FROM new_objects)")
+
 CHECK_CONSTRAINTS_SQL = _with(
     "SELECT object_id, line_no, violations FROM conformed WHERE len(violations) > 0")
 

@@ -32,6 +32,7 @@ CASES = [
     (records.parse_event_time, records.PARSE_EVENT_TIME_SQL),
     (records.coerce_flags, records.COERCE_FLAGS_SQL),
     (records.check_constraints, records.CHECK_CONSTRAINTS_SQL),
+    (records.quarantined_records, records.QUARANTINED_RECORDS_SQL),
     (records.violations_by_rule, records.VIOLATIONS_BY_RULE_SQL),
     (records.rows_per_file, records.ROWS_PER_FILE_SQL),
     (records.late_arrival_profile, records.LATE_ARRIVAL_PROFILE_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (records.stale_records, records.STALE_RECORDS_SQL),
     (records.duplicates_per_file, records.DUPLICATES_PER_FILE_SQL),
     (loads.ingest_new_files, loads.INGEST_NEW_FILES_SQL),
+    (loads.merged_table, loads.INGEST_NEW_FILES_SQL),
     (loads.ingest_run_summary, loads.INGEST_RUN_SUMMARY_SQL),
     (loads.load_first_rows_per_file, loads.LOAD_FIRST_ROWS_PER_FILE_SQL),
     (loads.rebuild_from_landing, loads.REBUILD_FROM_LANDING_SQL),
