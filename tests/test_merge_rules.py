@@ -65,3 +65,39 @@ def test_column_helpers(spark):
     newest = sort_newest_first(fact_frame(spark, BATCH)).collect()
     assert [r["impressionid"] for r in newest][:2] == ["n3", "n4"]
     assert newest[-1]["time"] is None
+
+
+def test_hot_key_matches_a_plain_python_merge(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        hot = i % 3 == 0  # a third of all rows share one key
+        rows.append(dict(orderid=1 if hot else rng.randint(2, 60), lineitemid=1,
+                         keypart="pos=default" if hot else rng.choice(["a", "b", "c"]),
+                         time=None if i % 17 == 0 else dt.datetime(2024, 3, 1) + dt.timedelta(
+                             minutes=rng.randint(0, 500)),
+                         impressionid=rng.choice([None, f"i{rng.randint(0, 50)}"]),
+                         buyer=rng.choice([None, "B1", "B2"]),
+                         estimatedbackfillrevenue=rng.choice([None, 0.5, 1.5])))
+    merged = keep_latest_with_counts(fact_frame(spark, rows)).collect()
+
+    def rank(r):
+        # time, impression id, then the other set columns in table order
+        # (revenue stands before buyer); NULL lowest.
+        return ((r["time"] is not None, r["time"] or dt.datetime.min),
+                (r["impressionid"] is not None, r["impressionid"] or ""),
+                (r["estimatedbackfillrevenue"] is not None, r["estimatedbackfillrevenue"] or 0.0),
+                (r["buyer"] is not None, r["buyer"] or ""))
+
+    best: dict = {}
+    for r in rows:
+        key = (r["orderid"], r["lineitemid"], r["keypart"])
+        if key not in best or rank(r) > rank(best[key]):
+            best[key] = r
+    got = {(r["orderid"], r["lineitemid"], r["keypart"]): r for r in merged}
+    assert set(got) == set(best)
+    for key, want in best.items():
+        assert rank(got[key].asDict()) == rank(want)
+    assert sum(r["versions"] for r in merged) == len(rows)
