@@ -133,6 +133,11 @@ def catch_up_daily_runs(spark: SparkSession, data_dir: str, warehouse: str | Non
         todays = loadable_objects(listing).where(F.to_date("created_at") == F.lit(day))
         fresh = todays.join(ledger.read().select(F.col("filename").alias("base_name")),
                             "base_name", "left_anti")
+        if rows and fresh.limit(1).count() == 0:
+            # Nothing new that day: the published table (merged by an earlier
+            # run) stays as it is.
+            rows.append((day, 0, 0, 0, rows[-1][4]))
+            continue
         s = run_load(spark, listing, source, table, ledger, objects=fresh)
         rows.append((day, s.objects_new, s.records_read - s.records_invalid,
                      s.duplicates, s.rows_kept))
