@@ -5,10 +5,20 @@ Every function takes (spark, data_dir) and covers its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impressa.llm import quality_rules, sharding, url_filter
+from impressa.llm import (
+    license_scan,
+    line_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    url_filter,
+)
 
 SHARDS = 8
 
@@ -44,3 +54,32 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     classifier = url_filter.fit_url_classifier(url_filter.labelled_urls(spark))
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES, classifier)
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labelled ones."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    third = F.crc32(F.col("doc_id").cast("string")) % 3
+    model = quality_classifier.fit_quality_classifier(docs, labels.where(third != 1), "quality")
+    scores = quality_classifier.score_quality(docs, model)
+    return scores.select("doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of lines that an earlier one holds."""
+    return line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in every document."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 1024 tokens."""
+    pieces = packing.pack_along_curve(
+        _table(spark, data_dir, "documents"),
+        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
