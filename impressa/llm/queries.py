@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.llm import (
+    jaccard_join,
     license_scan,
     line_dedup,
     packing,
@@ -83,3 +84,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def document_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by the Jaccard similarity of three-word shingles."""
+    return jaccard_join.jaccard_components(_table(spark, data_dir, "documents"), 90, 3)
