@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.llm import (
+    decontamination,
     jaccard_join,
     license_scan,
     line_dedup,
@@ -89,3 +90,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by the Jaccard similarity of three-word shingles."""
     return jaccard_join.jaccard_components(_table(spark, data_dir, "documents"), 90, 3)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that stand in documents, with the places."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"),
+                                      _table(spark, data_dir, "benchmark"))

@@ -2,11 +2,13 @@
 
 Texts stay the UTF-8 bytes that Arrow hands over. Words are runs of bytes
 other than space and \\t \\n \\v \\f \\r; equal words (A-Z and a-z alike, if asked
-for) get equal 64-bit hashes, in any text and any process.
+for) get equal 64-bit hashes, in any text and any process. On request ASCII
+punctuation separates words as well.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +21,8 @@ GROUP_BYTES = 1 << 20
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+_BLANK_OR_MARK = _BLANK.copy()
+_BLANK_OR_MARK[list(string.punctuation.encode())] = True
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -64,19 +68,24 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), at
 
 
-def hash_words(texts: pa.Array, fold_case: bool = True) -> Iterator[Words]:
-    """The words of all texts, a group of texts at a time, in order."""
+def hash_words(texts: pa.Array, fold_case: bool = True, marks: bool = True) -> Iterator[Words]:
+    """The words of all texts, a group of texts at a time, in order.
+
+    `marks`: whether ASCII punctuation belongs to words.
+    """
+    blank = _BLANK if marks else _BLANK_OR_MARK
     data, at = _text_bytes(texts)
     begin = 0
     while begin < len(at) - 1:
         end = max(begin + 1, int(np.searchsorted(at, at[begin] + GROUP_BYTES, "right")) - 1)
         part, offsets = data[at[begin]:at[end]], at[begin:end + 1] - at[begin]
-        yield _hash_group(slice(begin, end), part, offsets, fold_case)
+        yield _hash_group(slice(begin, end), part, offsets, fold_case, blank)
         begin = end
 
 
-def _hash_group(rows: slice, data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> Words:
-    inside = np.concatenate([~_BLANK[data], [False]])
+def _hash_group(rows: slice, data: np.ndarray, offsets: np.ndarray, fold_case: bool,
+                blank: np.ndarray) -> Words:
+    inside = np.concatenate([~blank[data], [False]])
     before = np.concatenate([[False], inside[:-1]])
     cuts = offsets[1:-1]
     # A word never runs on from one text into the next.
