@@ -111,6 +111,8 @@ def apply_quality_rules(docs: DataFrame, min_left_percent: int = 50) -> DataFram
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     enough = 100 * F.col("_left") >= min_left_percent * F.col("n_words")
-    return figures.select(
+    # Rows from a generator stop Spark from pushing a later filter on `kept` down
+    # through the steps above, where it would repeat all of them.
+    return figures.select(F.inline(F.array(F.struct(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & enough).alias("kept"), "clean_text")
+        failed.alias("base_failed"), (~failed & enough).alias("kept"), "clean_text"))))
