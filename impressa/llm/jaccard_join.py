@@ -213,7 +213,7 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
     rows = known.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("parts").alias("parts"))
 
     grouped = (rows.select("doc_id", "parts")
-               .mapInArrow(_group_values, "value bigint, a bigint, b bigint").checkpoint())
+               .mapInArrow(_group_values, "value bigint, a bigint, b bigint"))
     lowest = F.min("a").over(Window.partitionBy("value"))
     met = connected_components(
         grouped.where("value IS NULL").select("a", "b")
