@@ -19,6 +19,7 @@ from impressa.llm import (
     quality_classifier,
     quality_rules,
     sharding,
+    suffix_dedup,
     url_filter,
 )
 
@@ -96,3 +97,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that stand in documents, with the places."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"),
                                       _table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    return (suffix_dedup.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans",
+                    F.sha2("kept", 256).alias("kept_sha256")))

@@ -68,19 +68,38 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), at
 
 
+def text_groups(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Texts in groups: (rows, the group's bytes, each text's first byte in them and the end)."""
+    data, at = _text_bytes(texts)
+    begin = 0
+    while begin < len(at) - 1:
+        end = max(begin + 1, int(np.searchsorted(at, at[begin] + GROUP_BYTES, "right")) - 1)
+        yield slice(begin, end), data[at[begin]:at[end]], at[begin:end + 1] - at[begin]
+        begin = end
+
+
+class Substrings:
+    """Hashes of any stretches of some bytes, from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        forward, self.inverse = _FORWARD, _INVERSE
+        if len(data) >= len(forward):
+            forward, self.inverse = _powers(_STEP, len(data) + 1), _powers(_BACK, len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data] * forward[:len(data)], dtype=np.uint64, out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+
 def hash_words(texts: pa.Array, fold_case: bool = True, marks: bool = True) -> Iterator[Words]:
     """The words of all texts, a group of texts at a time, in order.
 
     `marks`: whether ASCII punctuation belongs to words.
     """
     blank = _BLANK if marks else _BLANK_OR_MARK
-    data, at = _text_bytes(texts)
-    begin = 0
-    while begin < len(at) - 1:
-        end = max(begin + 1, int(np.searchsorted(at, at[begin] + GROUP_BYTES, "right")) - 1)
-        part, offsets = data[at[begin]:at[end]], at[begin:end + 1] - at[begin]
-        yield _hash_group(slice(begin, end), part, offsets, fold_case, blank)
-        begin = end
+    for rows, data, offsets in text_groups(texts):
+        yield _hash_group(rows, data, offsets, fold_case, blank)
 
 
 def _hash_group(rows: slice, data: np.ndarray, offsets: np.ndarray, fold_case: bool,
@@ -96,10 +115,5 @@ def _hash_group(rows: slice, data: np.ndarray, offsets: np.ndarray, fold_case: b
     first = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(rows, np.zeros(0, np.uint64), first, starts, ends, data, offsets)
-    forward, inverse = _FORWARD, _INVERSE
-    if len(data) > len(forward):
-        forward, inverse = _powers(_STEP, len(data)), _powers(_BACK, len(data))
-    codes = _BYTE_CODES[_FOLDED[data] if fold_case else data] * forward[:len(data)]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes, dtype=np.uint64)])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = Substrings(_FOLDED[data] if fold_case else data).hashes(starts, ends)
     return Words(rows, hashes, first, starts, ends, data, offsets)
