@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from impressa.schema import CSV_NULL_TOKENS, LOADABLE_SUFFIXES
 
+# `\z` ends all patterns: `$` would also match before a final line feed.
+
 # Event-time text: a date, one of the separators `-`, `T` or space, a time of
 # day and an optional fraction of one to six digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[-T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[-T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Integer text: optional sign, digits, and an optional dot followed by zeros.
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 
 # Floating-point text in decimal or exponent notation.
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def sql_string(text: str) -> str:

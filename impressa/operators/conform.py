@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impressa.functions.text import conversion_sql, sql_name, sql_string
-from impressa.schema import FACT_COLUMNS, FACT_NAMES, KEY, STRING_LIMITS
+from impressa.schema import (
+    FACT_COLUMNS,
+    FACT_NAMES,
+    FLAG_COLUMNS,
+    KEY,
+    RAW_COLUMNS,
+    STRING_LIMITS,
+)
 
 # Columns whose text is kept next to the converted value, so a violation can
 # tell "no text" from "text that does not convert".
@@ -78,20 +85,33 @@ _KEPT_TEXT_SQL = [f"{sql_name(n)} AS {sql_name(_text(n))}" for n in _CONVERTED]
 _VIOLATIONS_SQL = f"CASE WHEN spark_partition_id() >= 0 THEN {violation_sql()} END AS violations"
 
 
+# Text that the typed columns no longer show: converted values, flags and the
+# fields that loads drop.
+_LOST = [c for c in RAW_COLUMNS if c in FLAG_COLUMNS or c not in FACT_NAMES]
+_ORIGINAL_SQL = "CASE WHEN size(violations) > 0 THEN named_struct(" + ", ".join(
+    f"{sql_string(c)}, {sql_name(_text(c) if c in _LOST or c in _CONVERTED else c)}"
+    for c in RAW_COLUMNS) + ") END AS original"
+
+
 def conform(text_records: DataFrame, keep: list[str] | None = None,
-            flags: str = "truthy") -> DataFrame:
+            flags: str = "truthy", with_text: bool = False) -> DataFrame:
     """Typed records with a `violations` column.
 
     `keep` names pass-through columns (for example `object_id`, `line_no`,
     `path`) placed before the 46 fact columns. `flags` chooses how flag text
     reads: `truthy` (false only for `0` / `false`, the load's rule) or `cast`
-    (Spark's boolean cast, NULL for other text).
+    (Spark's boolean cast, NULL for other text). `with_text` adds `original`,
+    the 49 fields as text, for records with violations (else NULL).
     """
     keep = keep if keep is not None else [c for c in ("object_id", "line_no")
                                           if c in text_records.columns]
     kept = [sql_name(k) for k in keep]
-    staged = text_records.selectExpr(*kept, *_TYPED_SQL[flags], *_KEPT_TEXT_SQL)
-    return staged.selectExpr(*kept, *[sql_name(n) for n in FACT_NAMES], _VIOLATIONS_SQL)
+    lost = [f"{sql_name(c)} AS {sql_name(_text(c))}" for c in _LOST] if with_text else []
+    staged = text_records.selectExpr(*kept, *_TYPED_SQL[flags], *_KEPT_TEXT_SQL, *lost)
+    typed = [*kept, *[sql_name(n) for n in FACT_NAMES]]
+    if not with_text:
+        return staged.selectExpr(*typed, _VIOLATIONS_SQL)
+    return staged.selectExpr("*", _VIOLATIONS_SQL).selectExpr(*typed, "violations", _ORIGINAL_SQL)
 
 
 def conform_to_schema(text_records: DataFrame) -> DataFrame:

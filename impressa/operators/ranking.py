@@ -1,10 +1,9 @@
-"""Top-k with ties, distributed.
+"""Top-k with ties, in one ranked window.
 
-`rank = 1 + number of rows with a greater value`, kept while `rank <= k`.
-Rather than one global window (a single task over every row), the k greatest
-distinct values are found with Spark's distributed top-k
-(`orderBy(...).limit(k)`), which keeps at most k values per task. Only those
-k values, a proven-small table, are broadcast back to label the rows.
+The window has no partition, but Spark keeps only rows that can still rank
+within k in each task before it gathers them, so the last task sees few rows.
+The value is computed and compared once: a floating-point sum is never joined
+with a second computation of itself.
 """
 
 from __future__ import annotations
@@ -16,20 +15,9 @@ from pyspark.sql import functions as F
 def top_k_with_ties(df: DataFrame, value_col: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose value ranks within the top `k` (ties at the edge all kept).
 
-    Rows with a NULL value never rank. The result carries `rank_col` (int).
+    `rank_col` (int) is 1 + the number of rows with a greater value. Rows with
+    a NULL value never rank.
     """
-    values = df.select(value_col).where(F.col(value_col).isNotNull())
-    top_values = values.distinct().orderBy(F.col(value_col).desc()).limit(k)
-    # Rows per candidate value; at most k rows.
-    per_value = (values.join(F.broadcast(top_values), value_col, "left_semi")
-                 .groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")))
-    # Rank of a value = 1 + rows with a strictly greater value. The window
-    # runs over at most k rows.
-    greater = Window.orderBy(F.col(value_col).desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked = (per_value
-              .withColumn(rank_col, (F.coalesce(F.sum("_n").over(greater), F.lit(0)) + 1)
-                          .cast("int"))
-              .where(F.col(rank_col) <= k)
-              .drop("_n"))
-    return df.join(F.broadcast(ranked), value_col)
+    greatest = Window.orderBy(F.col(value_col).desc())
+    return (df.where(F.col(value_col).isNotNull())
+            .withColumn(rank_col, F.rank().over(greatest)).where(F.col(rank_col) <= k))

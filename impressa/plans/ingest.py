@@ -6,15 +6,16 @@ One run does, in order:
    never recorded (or every loadable object for a rebuild or a full merge);
 2. read their text records, optionally only the first N of each object;
 3. convert them and write the batch with each record's violations (invalid
-   records stay there, set aside, and are never merged);
-4. merge the valid records with the stored table, newest row per key, and
-   publish the result as a new table version;
-5. only then record each loaded base name once in the ledger.
-
-A failure before step 5 leaves the previous table version in place and the
-names unrecorded, so rerunning the same run loads the same objects again and
-gives the same table. Counts are gathered with `observe` during the writes,
-so no extra pass over the data is needed.
+   records stay there with their original text, set aside, and are never
+   merged);
+4. add the newest valid row per key to the stored table as a new version. The
+   rows stored before are not rewritten; reading the table picks the newest;
+5. record each loaded base name once in the ledger.
+
+A failure before the new version is committed leaves the table as it was, and
+a rerun loads the same objects again. The commit names the files it holds, so
+after a failure between steps 4 and 5 the next run first records these names
+and doesn't load them twice.
 """
 
 from __future__ import annotations
@@ -26,15 +27,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.operators.conform import conform
-from impressa.operators.dedup import keep_latest_with_counts, union_with_history
+from impressa.operators.dedup import keep_latest
 from impressa.operators.ledger import new_objects
 from impressa.plans.store import LedgerStore, TableStore, new_tag
 from impressa.schema import FACT_NAMES, RAW_COLUMNS
 from impressa.sources.landing import loadable_objects, with_file_identity
 
-# Reads the text records (object_id, line_no, 49 text fields, missing-value
-# markers already NULL) of the objects in the given listing rows.
-TextSource = Callable[[DataFrame], DataFrame]
+# Reads the text records (object_id, 49 text fields, missing-value markers
+# already NULL) of the objects in the given listing rows; with a second argument
+# True also their positions (line_no).
+TextSource = Callable[..., DataFrame]
 
 
 @dataclass
@@ -75,12 +77,10 @@ def run_load(spark: SparkSession, listing: DataFrame, read_text: TextSource,
     """
     tag = tag or new_tag()
     summary = RunSummary(tag=tag)
+    ledger.settle(table)
     if table.is_committed(tag):
-        # A replay of a run that already published (a restarted micro-batch):
-        # only the ledger entries may be missing.
-        if objects is not None:
-            ledger.record(objects.select("base_name"), tag)
-        summary.version = table.head()[0]
+        # A replay of a run that already published (a restarted micro-batch).
+        summary.version = table.head().number
         return summary
     identified = with_file_identity(listing)
     listed = identified.agg(F.count(F.lit(1)).alias("n"),
@@ -93,18 +93,17 @@ def run_load(spark: SparkSession, listing: DataFrame, read_text: TextSource,
                              "created_at").cache()
     summary.objects_new = objects.count()
 
-    text = read_text(objects)
+    text = read_text(objects, True) if first_rows is not None else read_text(objects)
     if first_rows is not None:
         text = text.where(F.col("line_no") <= first_rows)
-    conformed = conform(text, ["object_id", "line_no"])
+    conformed = conform(text, with_text=True)
 
-    # The converted batch, with each record's violations, is written once to
-    # the store. Invalid records stay there, set aside with their violations;
-    # the merge reads the valid ones back, so files are parsed and converted
-    # once, and a lost executor recomputes from this table rather than from
-    # the landing files.
+    # The converted batch is written once, and the merge reads the valid rows
+    # back, so files are parsed and converted once and a lost executor
+    # recomputes from this table. Each attempt has a folder of its own: one
+    # that a killed run left behind is in nobody's way.
     read_obs = Observation(f"read_{tag}")
-    batch_path = f"{batch_root or table.root + '/batches'}/{tag}"
+    batch_path = f"{batch_root or table.root + '/batches'}/{tag}-{new_tag()}"
     (conformed.observe(read_obs,
                        F.count(F.lit(1)).alias("records_read"),
                        F.count(F.when(F.size("violations") > 0, 1)).alias("records_invalid"))
@@ -115,27 +114,16 @@ def run_load(spark: SparkSession, listing: DataFrame, read_text: TextSource,
 
     staged = spark.read.parquet(batch_path)
     valid = staged.where(F.size("violations") == 0).select(*FACT_NAMES)
-    history = table.read() if use_history else None
-    merged_input = union_with_history(valid, history) if history is not None else valid
-
-    merge_obs = Observation(f"merge_{tag}")
-    if deduplicate:
-        winners = keep_latest_with_counts(merged_input)
-        out = winners.observe(
-            merge_obs,
-            F.coalesce(F.sum("versions"), F.lit(0)).alias("rows_merged"),
-            F.count(F.lit(1)).alias("rows_kept"))
-        summary.version = table.publish(out.select(*FACT_NAMES), tag)
+    files = [r["base_name"] for r in objects.select("base_name").distinct().collect()]
+    before = table.rows() if use_history else 0
+    if not deduplicate:
+        summary.version = table.append(valid, tag, files)
+    elif use_history:
+        summary.version = table.merge(keep_latest(valid), tag, files)
     else:
-        out = valid.observe(merge_obs, F.count(F.lit(1)).alias("rows_merged"),
-                            F.count(F.lit(1)).alias("rows_kept"))
-        summary.version = table.append(out, tag)
-    m = merge_obs.get
-    if deduplicate:
-        summary.rows_merged, summary.rows_kept = int(m["rows_merged"]), int(m["rows_kept"])
-    else:
-        before = history.count() if history is not None else 0
-        summary.rows_merged = summary.rows_kept = before + int(m["rows_kept"])
+        summary.version = table.publish(keep_latest(valid), tag, files)
+    summary.rows_merged = before + summary.records_read - summary.records_invalid
+    summary.rows_kept = table.rows()
     summary.duplicates = summary.rows_merged - summary.rows_kept
 
     ledger.record(objects.select("base_name"), tag)
@@ -143,14 +131,34 @@ def run_load(spark: SparkSession, listing: DataFrame, read_text: TextSource,
     return summary
 
 
-def staged_source(listing: DataFrame, raw: DataFrame) -> TextSource:
+def repair_event_times(spark: SparkSession, table: TableStore, batch_path: str) -> str:
+    """Merge a load's records whose only fault is an unreadable event time.
+
+    Their time becomes the wall-clock time that their `timeusec2` gives, if it
+    lies in the years 1 to 9999. The records still set aside are written, with
+    violations and text, to the folder that is returned.
+    """
+    aside = spark.read.parquet(batch_path).where(F.size("violations") > 0)
+    micros, day = F.col("timeusec2"), 86_400_000_000
+    mendable = ((F.array_join("violations", ",") == "bad_value:time")
+                & F.coalesce(micros.between(-62_135_596_800_000_000, 253_402_300_799_999_999), F.lit(False)))
+    since = F.make_dt_interval(F.floor(micros / F.lit(day).cast("decimal(20,0)")).cast("int"), F.lit(0),
+                               F.lit(0), (F.pmod(micros, F.lit(day)) / F.lit(1_000_000).cast(
+                                   "decimal(7,0)")).cast("decimal(18,6)"))
+    time = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since
+    mended = aside.where(mendable).withColumn("time", time).select(*FACT_NAMES)
+    table.merge(keep_latest(mended), f"repair-{batch_path.rpartition('/')[2]}")
+    rest = f"{batch_path}-rest-{new_tag()}"
+    aside.where(~mendable).write.parquet(rest)
+    return rest
+
+
+def staged_source(raw: DataFrame) -> TextSource:
     """A text source over a staged text table (every record of every object)."""
     from impressa.sources.landing import staged_text_records
 
-    def read(objects: DataFrame) -> DataFrame:
-        records = staged_text_records(listing, raw)
-        return (records.join(objects.select("object_id"), "object_id", "left_semi")
-                .select("object_id", "line_no", *RAW_COLUMNS))
+    def read(objects: DataFrame, line_numbers: bool = True) -> DataFrame:
+        return staged_text_records(objects, raw).select("object_id", "line_no", *RAW_COLUMNS)
 
     return read
 

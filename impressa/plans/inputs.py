@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from impressa.operators.conform import conform
+from impressa.operators.ledger import new_objects
 from impressa.schema import FACT_NAMES
 from impressa.session import tune
 from impressa.sources.landing import staged_text_records
@@ -45,6 +46,12 @@ def text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_text_records(listing(spark, data_dir), raw_text(spark, data_dir))
 
 
+def new_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text records of the loadable objects that the ledger has not recorded."""
+    fresh = new_objects(listing(spark, data_dir), ledger(spark, data_dir))
+    return staged_text_records(fresh, raw_text(spark, data_dir))
+
+
 def conformed_records(spark: SparkSession, data_dir: str,
                       keep: tuple[str, ...] = ("object_id", "line_no")) -> DataFrame:
     """Typed records of loadable objects with their `violations`."""

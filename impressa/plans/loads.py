@@ -12,11 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impressa.functions import event_date, event_hour
 from impressa.operators import reports
 from impressa.operators.ledger import ledger_entries_after, new_objects
 from impressa.plans import inputs
-from impressa.plans.ingest import RunSummary, run_load, staged_source, summary_frame
+from impressa.plans.ingest import (
+    RunSummary,
+    repair_event_times,
+    run_load,
+    staged_source,
+    summary_frame,
+)
 from impressa.plans.store import LedgerStore, TableStore
 from impressa.session import fresh_dir
 from impressa.sources.landing import loadable_objects
@@ -37,7 +42,7 @@ def _load(spark: SparkSession, data_dir: str, warehouse: str | None, label: str,
           with_state: bool = True, **kwargs) -> tuple[RunSummary, TableStore, LedgerStore]:
     table, ledger = open_stores(spark, data_dir, warehouse, label, with_state)
     listing = inputs.listing(spark, data_dir)
-    summary = run_load(spark, listing, staged_source(listing, inputs.raw_text(spark, data_dir)),
+    summary = run_load(spark, listing, staged_source(inputs.raw_text(spark, data_dir)),
                        table, ledger, **kwargs)
     return summary, table, ledger
 
@@ -50,11 +55,8 @@ def merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from impressa.operators.conform import valid_records
     from impressa.operators.dedup import keep_latest, union_with_history
-    listing = inputs.listing(spark, data_dir)
-    fresh = new_objects(listing, inputs.ledger(spark, data_dir))
-    text = inputs.text_records(spark, data_dir).join(fresh.select("object_id"), "object_id",
-                                                     "left_semi")
-    return keep_latest(union_with_history(valid_records(text), inputs.stored(spark, data_dir)))
+    fresh = valid_records(inputs.new_text_records(spark, data_dir))
+    return keep_latest(union_with_history(fresh, inputs.stored(spark, data_dir)))
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str, warehouse: str | None = None
@@ -116,16 +118,49 @@ def planned_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catch_up_daily_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None
                         ) -> DataFrame:
-    """Replay the landing zone as one load per upload day, in day order.
+    """Replay the landing zone as one load per upload day, in day order; its counts per day."""
+    return _daily_runs(spark, data_dir, warehouse)[0]
+
+
+def remove_old_versions(spark: SparkSession, data_dir: str, warehouse: str | None = None
+                        ) -> DataFrame:
+    """Catch up in daily runs, compact the table, and delete what only older versions used."""
+    _, table = _daily_runs(spark, data_dir, warehouse)
+    table.compact()
+    table.remove_old_versions()
+    return table.read()
+
+
+def create_table_if_absent(spark: SparkSession, data_dir: str, warehouse: str | None = None
+                           ) -> DataFrame:
+    """Create the impression table and its ledger in a new store, fill the table, create again."""
+    table, ledger = open_stores(spark, data_dir, warehouse, "create", with_state=False)
+    for rows in (inputs.stored(spark, data_dir), None):
+        table.create_if_absent()
+        ledger.create_if_absent()
+        if rows is not None:
+            table.append(rows)
+    return table.read()
 
-    Each day's run reads the loadable objects created that day whose base
+
+def repair_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None = None
+                      ) -> DataFrame:
+    """One load, then its records with an unreadable event time mended and merged."""
+    summary, table, _ = _load(spark, data_dir, warehouse, "repair")
+    repair_event_times(spark, table, summary.extra["batch_path"])
+    return table.read()
+
+
+def _daily_runs(spark: SparkSession, data_dir: str, warehouse: str | None
+                ) -> tuple[DataFrame, TableStore]:
+    """Each day's run reads the loadable objects created that day whose base
     name no earlier run or ledger entry holds, publishes its table, then
     records its names. The days are a short list of control steps; all data
     work inside a run is distributed.
     """
     table, ledger = open_stores(spark, data_dir, warehouse, "catch-up")
     listing = inputs.listing(spark, data_dir)
-    source = staged_source(listing, inputs.raw_text(spark, data_dir))
+    source = staged_source(inputs.raw_text(spark, data_dir))
     days = [r["d"] for r in listing.select(F.to_date("created_at").alias("d"))
             .distinct().orderBy("d").collect()]
     rows = []
@@ -143,25 +178,36 @@ def catch_up_daily_runs(spark: SparkSession, data_dir: str, warehouse: str | Non
                      s.duplicates, s.rows_kept))
     return spark.createDataFrame(
         rows, "run_day date, objects_loaded bigint, records_valid bigint, "
-              "duplicates bigint, table_rows bigint")
+              "duplicates bigint, table_rows bigint"), table
 
 
 def load_and_report(spark: SparkSession, data_dir: str, warehouse: str | None = None
                     ) -> DataFrame:
-    """The whole run: one load, then records and revenue per day and hour.
+    """The whole run: one load, then four reports over the published table.
 
-    Returns day, hour, record_count, total_backfill_revenue over the newly
-    published table, and the run's duplicate count on every row. The buyer
-    and advertiser reports run over the same published table.
+    All reports stand in one frame, told apart by `report`, with NULL in the
+    columns a report doesn't have: `records_per_day_hour` and
+    `revenue_per_day_hour` (day, hour), `buyer_summary` (buyer) and
+    `advertiser_device_categories` (advertiser, device_category). One more
+    row, `duplicates_removed`, counts the rows that the load's merge dropped.
     """
     summary, table, _ = _load(spark, data_dir, warehouse, "load-report")
     published = table.read()
-    return (published
-            .groupBy(event_date("time").alias("day"), event_hour("time").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("record_count"),
-                 F.sum(reports.REVENUE).alias("total_backfill_revenue"))
-            .withColumn("duplicates_removed", F.lit(summary.duplicates).cast("bigint"))
-            .orderBy(F.col("day").asc_nulls_last(), F.col("hour").asc_nulls_last()))
+    revenue = reports.revenue_per_day_hour(published).withColumnsRenamed(
+        {"date": "day", "total_backfill_revenue": "total_revenue"})
+    parts = {
+        "records_per_day_hour": reports.records_per_day_hour(published),
+        "revenue_per_day_hour": revenue,
+        "buyer_summary": reports.buyer_summary(published),
+        "advertiser_device_categories": reports.advertiser_device_categories(published),
+        "duplicates_removed": spark.createDataFrame([(summary.duplicates,)], "record_count bigint"),
+    }
+    out = spark.createDataFrame([], "report string, day date, hour int, buyer string, "
+                                    "advertiser string, device_category string, "
+                                    "record_count bigint, total_revenue double")
+    for name, report in parts.items():
+        out = out.unionByName(report.withColumn("report", F.lit(name)), allowMissingColumns=True)
+    return out
 
 
 # Reference SQL (DuckDB); the shared CTEs are in
@@ -217,6 +263,18 @@ SELECT filename, count(*) AS entries FROM (
   UNION ALL SELECT DISTINCT base_name AS filename FROM new_objects)
 GROUP BY filename""")
 
+_MENDED = ("TIMESTAMP '1970-01-01 00:00:00' + to_microseconds(timeusec2)")
+REPAIR_QUARANTINE_SQL = _with(_newest(
+    f"SELECT {_facts()} FROM new_valid UNION ALL SELECT {_facts()} FROM ad_data UNION ALL "
+    f"SELECT {_facts().replace('time, ', _MENDED + ' AS time, ', 1)} FROM conformed "
+    "WHERE violations = ['bad_value:time'] AND object_id IN (SELECT object_id FROM new_objects) "
+    "AND timeusec2 BETWEEN -62135596800000000 AND 253402300799999999"))
+
+REMOVE_OLD_VERSIONS_SQL = _with(_newest(f"""SELECT {_facts()} FROM ad_data UNION ALL
+SELECT {_facts()} FROM new_valid WHERE object_id IN (
+  SELECT o.object_id FROM new_objects o WHERE CAST(o.created_at AS DATE) = (
+    SELECT min(CAST(p.created_at AS DATE)) FROM new_objects p WHERE p.base_name = o.base_name))"""))
+
 # Daily runs in closed form: a base name is loaded on the first upload day of
 # its loadable objects (objects of that name created that day are all read),
 # and a key first enters the table on the first run that brings it.

@@ -22,25 +22,20 @@ def _valid(conformed: DataFrame) -> DataFrame:
 
 def _new_batch(spark: SparkSession, data_dir: str, keep=("object_id", "line_no")) -> DataFrame:
     """Valid typed records of objects the ledger has not recorded."""
-    fresh = new_objects(inputs.listing(spark, data_dir), inputs.ledger(spark, data_dir))
-    text = inputs.text_records(spark, data_dir).join(
-        fresh.select("object_id"), "object_id", "left_semi")
-    return _valid(conform_ops.conform(text, list(keep)))
+    return _valid(conform_ops.conform(inputs.new_text_records(spark, data_dir), list(keep)))
 
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid records of new objects: path, line_no, violations and their text.
 
     These are the records a load sets aside; their original text shows what a
-    delivery has to fix. The invalid side is small, so adaptive execution
-    broadcasts it when joining back to the text.
+    delivery has to fix.
     """
-    fresh = new_objects(inputs.listing(spark, data_dir), inputs.ledger(spark, data_dir))
-    text = inputs.text_records(spark, data_dir).join(
-        fresh.select("object_id"), "object_id", "left_semi")
-    invalid = conform_ops.check_constraints(text)
-    return (text.join(invalid, ["object_id", "line_no"])
-            .select("object_id", "path", "line_no", "violations", *RAW_COLUMNS))
+    checked = conform_ops.conform(inputs.new_text_records(spark, data_dir),
+                                  ["object_id", "path", "line_no"], with_text=True)
+    return (checked.where(F.size("violations") > 0)
+            .select("object_id", "path", "line_no", "violations",
+                    *[F.col(f"original.{c}").alias(c) for c in RAW_COLUMNS]))
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:

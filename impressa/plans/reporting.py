@@ -12,10 +12,7 @@ from impressa.plans import inputs
 # Saved report texts shipped with the package and the labels their result
 # columns get, by position.
 SAVED_REPORTS: dict[str, list[str]] = {
-    "records_per_day_hour": ["day", "hour", "record_count"],
-    "revenue_per_day_hour": ["date", "hour", "total_backfill_revenue"],
-    "buyer_summary": ["buyer", "record_count", "total_revenue"],
-    "advertiser_device_categories": ["advertiser", "device_category"],
+    "hourly_revenue": ["date", "hour", "total_backfill_revenue"],
 }
 
 
@@ -31,7 +28,7 @@ def run_saved_sql(spark: SparkSession, sql_text: str, labels: list[str],
     return spark.sql(sql_text, args=args).toDF(*labels)
 
 
-def run_sql_report(spark: SparkSession, data_dir: str, name: str = "revenue_per_day_hour"
+def run_sql_report(spark: SparkSession, data_dir: str, name: str = "hourly_revenue"
                    ) -> DataFrame:
     """Run one saved report over the stored table, registered as view `ad_data`."""
     return run_saved_sql(spark, saved_report_text(name), SAVED_REPORTS[name],

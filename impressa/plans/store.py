@@ -4,16 +4,21 @@ Plain Parquet has no transactions and Spark refuses to overwrite a table it
 is reading, so the stored table is kept as versions:
 
 - each write goes to a new, uniquely named folder below `<root>/data/`;
-- a version is a list of such folders (an append adds one, a rewrite starts
-  a new list), recorded as one row appended to the commit log
-  `<root>/commits` after the data write has succeeded;
+- a version is a list of such folders, recorded as one row appended to the
+  commit log `<root>/commits` after the data write has succeeded. A merge adds
+  a folder with the new rows alone, and the newest row per key is picked when
+  the table is read; an append adds a folder whose rows are all kept; a
+  rewrite, such as `compact`, starts a new list;
 - readers take the newest version in the commit log.
 
 A write that fails leaves an unreferenced folder that no reader ever sees, so
-readers keep the previous version. Nothing is deleted. Commits carry a tag; a
-write repeated under a tag that is already committed is skipped, which makes
-replays (a restarted stream's micro-batch) idempotent. One writer per root is
-assumed: loads of one table run one after another.
+readers keep the previous version. Commits carry a tag; a write repeated under
+a tag that is already committed is skipped, which makes replays (a restarted
+stream's micro-batch) idempotent. One writer per root is assumed: loads of one
+table run one after another.
+
+A commit also names the files it loaded, so table and ledger move together:
+`LedgerStore.settle` records the names of commits that a failed run left out.
 
 The ledger works the same way: entries are appended as small Parquet files
 tagged by the run that wrote them, on top of an optional base ledger table.
@@ -22,18 +27,22 @@ tagged by the run that wrote them, on top of an optional base ledger table.
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impressa.schema import FACT_SCHEMA, LEDGER_SCHEMA
+from impressa.operators.dedup import keep_latest
+from impressa.schema import FACT_SCHEMA, KEY, LEDGER_SCHEMA
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("tag", T.StringType(), True),
     T.StructField("paths", T.ArrayType(T.StringType()), False),
+    T.StructField("merged", T.IntegerType(), False),
+    T.StructField("rows", T.LongType(), False),
+    T.StructField("files", T.ArrayType(T.StringType()), True),
     T.StructField("committed_at", T.TimestampNTZType(), True),
 ])
 
@@ -46,12 +55,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
+
+
+class Version(NamedTuple):
+    """One version of a table: its folders, and how many rows they give when read.
+
+    Of the first `merged` folders only the newest row per key counts.
+    """
+
+    number: int
+    paths: list[str]
+    merged: int
+    rows: int | None = None
 
 
 class TableStore:
@@ -68,6 +84,7 @@ class TableStore:
         self.base_paths = list(base_paths or [])
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
+        self._written: set[str] = set()
 
     @property
     def commits_path(self) -> str:
@@ -76,50 +93,104 @@ class TableStore:
     def commits(self) -> DataFrame | None:
         return _read_or_none(self.spark, self.commits_path, COMMIT_SCHEMA)
 
-    def head(self) -> tuple[int, list[str]]:
-        """(version, folders) of the newest committed version."""
+    def head(self) -> Version:
+        """The newest committed version."""
         log = self.commits()
         if log is not None:
-            row = log.orderBy(F.col("version").desc()).select("version", "paths").first()
+            row = log.orderBy(F.col("version").desc()).first()
             if row is not None:
-                return int(row["version"]), list(row["paths"])
-        return 0, list(self.base_paths)
+                return Version(row["version"], list(row["paths"]), row["merged"], row["rows"])
+        return Version(0, list(self.base_paths), min(1, len(self.base_paths)))
 
     def is_committed(self, tag: str) -> bool:
         log = self.commits()
         return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
 
-    def read(self) -> DataFrame:
-        """The table as of the newest commit, columns in schema order."""
-        _, paths = self.head()
+    def _folders(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
 
+    def read(self) -> DataFrame:
+        """The table as of the newest commit, columns in schema order."""
+        head = self.head()
+        if head.merged <= 1:
+            return self._folders(head.paths)
+        merged = keep_latest(self._folders(head.paths[:head.merged])).select(*self.columns)
+        rest = head.paths[head.merged:]
+        return merged.unionByName(self._folders(rest)) if rest else merged
+
+    def create_if_absent(self) -> None:
+        """Publish an empty table, unless the store has one."""
+        if not self.head().paths:
+            self.publish(self.spark.createDataFrame([], self.schema))
+
+    def rows(self) -> int:
+        """How many rows `read` gives."""
+        rows = self.head().rows
+        return self.read().count() if rows is None else rows
+
     def _write(self, df: DataFrame) -> str:
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        self._written.add(folder)
         df.select(*self.columns).write.mode("errorifexists").parquet(folder)
         return folder
 
-    def _commit(self, version: int, tag: str | None, paths: list[str]) -> None:
-        row = self.spark.createDataFrame([(version, tag, paths)],
-                                         "version bigint, tag string, paths array<string>")
+    def _commit(self, version: Version, tag: str | None, files: list[str] | None) -> int:
+        row = self.spark.createDataFrame(
+            [(version.number, tag, version.paths, version.merged, version.rows, files)],
+            "version bigint, tag string, paths array<string>, merged int, rows bigint, "
+            "files array<string>")
         (row.withColumn("committed_at", F.localtimestamp())
          .coalesce(1).write.mode("append").parquet(self.commits_path))
+        return version.number
 
-    def publish(self, df: DataFrame, tag: str | None = None) -> int:
+    def publish(self, df: DataFrame, tag: str | None = None,
+                files: list[str] | None = None) -> int:
         """Write `df` as the whole next version; returns the version number."""
-        version, _ = self.head()
+        number = self.head().number + 1
         folder = self._write(df)
-        self._commit(version + 1, tag, [folder])
-        return version + 1
+        return self._commit(Version(number, [folder], 1, self._folders([folder]).count()), tag, files)
 
-    def append(self, df: DataFrame, tag: str | None = None) -> int:
-        """Add `df`'s rows to the table as a new version; returns the version."""
-        version, paths = self.head()
+    def merge(self, df: DataFrame, tag: str | None = None, files: list[str] | None = None) -> int:
+        """Add rows that replace older ones of the same key; returns the version.
+
+        Only `df` is written. Of the rows stored before, only the keys are
+        read, to count the keys that are new. `df` has one row per key, as
+        `keep_latest` gives them.
+        """
+        head = self.head()
+        before = self.rows() if head.merged == len(head.paths) else keep_latest(self.read()).count()
+        folder = self._write(df)
+        added = (self._folders([folder]).select(*KEY)
+                 .join(self._folders(head.paths).select(*KEY), KEY, "left_anti").count())
+        paths = [*head.paths, folder]
+        return self._commit(Version(head.number + 1, paths, len(paths), before + added), tag, files)
+
+    def append(self, df: DataFrame, tag: str | None = None, files: list[str] | None = None) -> int:
+        """Add `df`'s rows to the table as a new version, all kept; returns the version."""
+        head, before = self.head(), self.rows()
         folder = self._write(df)
-        self._commit(version + 1, tag, paths + [folder])
-        return version + 1
+        return self._commit(Version(head.number + 1, [*head.paths, folder], head.merged,
+                                    before + self._folders([folder]).count()), tag, files)
+
+    def compact(self) -> int:
+        """Rewrite the table into one folder, so that reads need no merge; returns the version."""
+        return self.publish(self.read(), f"compact-{uuid.uuid4().hex}")
+
+    def remove_old_versions(self) -> list[str]:
+        """Delete what only earlier versions use, of the folders this store wrote itself.
+
+        Returns the deleted folders. Folders of other runs, and the tables that
+        the store began with, are never touched.
+        """
+        unused = sorted(self._written - set(self.head().paths))
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in unused:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+            self._written.discard(folder)
+        return unused
 
 
 class LedgerStore:
@@ -154,22 +225,43 @@ class LedgerStore:
             out = out.unionByName(p)
         return out
 
+    def create_if_absent(self) -> None:
+        """Write an empty ledger, unless there is one."""
+        if not self.base_path and self._appended() is None:
+            schema = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("run", T.StringType())])
+            self.spark.createDataFrame([], schema).write.parquet(self.entries_path)
+
     def has_run(self, run: str) -> bool:
         appended = self._appended()
         return appended is not None and appended.where(F.col("run") == run).limit(1).count() > 0
 
+    def settle(self, table: TableStore) -> None:
+        """Record the files of committed loads whose run ended before its ledger write."""
+        log = table.commits()
+        if log is None:
+            return
+        loads = log.where(F.size("files") > 0).select("tag", "files")
+        appended = self._appended()
+        if appended is not None:
+            loads = loads.join(appended.select(F.col("run").alias("tag")), "tag", "left_anti")
+        for row in loads.collect():
+            names = self.spark.createDataFrame([(f,) for f in row["files"]], "base_name string")
+            self.record(names, row["tag"])
+
     def record(self, names: DataFrame, run: str) -> None:
-        """Append one entry per distinct `base_name` in `names`, once per run tag.
+        """Append one entry per distinct `base_name` that the ledger lacks, once per run tag.
 
         Entry ids continue after the largest id in the ledger.
         """
         if self.has_run(run):
             return
-        top = self.read().agg(F.max("id")).first()[0] or 0
+        known = self.read()
+        top = known.agg(F.max("id")).first()[0] or 0
         # Names of one run are file names, a short list; the window numbering
         # them runs in one task on purpose, to give consecutive ids.
         order = F.row_number().over(Window.orderBy("filename"))
         entries = (names.select(F.col("base_name").alias("filename")).distinct()
+                   .join(known.select("filename"), "filename", "left_anti")
                    .withColumn("id", (F.lit(top) + order).cast("bigint"))
                    .withColumn("processed_at", F.localtimestamp())
                    .withColumn("run", F.lit(run))
@@ -177,16 +269,6 @@ class LedgerStore:
         entries.coalesce(1).write.mode("append").parquet(self.entries_path)
 
 
-def create_table_if_absent(spark: SparkSession, name: str, location: str) -> None:
-    """Register the impression table in the catalog at `location` unless it exists.
-
-    An existing table is left as it is.
-    """
-    from impressa.schema import FACT_DDL
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({FACT_DDL}) USING parquet "
-              f"LOCATION '{location}'")
-
-
 def new_tag() -> str:
     """A unique tag for one run."""
     return uuid.uuid4().hex

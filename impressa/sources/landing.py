@@ -40,18 +40,23 @@ def loadable_objects(listing: DataFrame) -> DataFrame:
 
 _SCHEME = re.compile(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?")
 
+
 def _strip_scheme(path: str) -> str:
     return _SCHEME.sub("", path).rstrip("/")
 
 
 def listed_path(root: str, full: F.Column | None = None) -> F.Column:
-    """Listed path of a file: its decoded full path (by default the scanned
-    file's `_metadata.file_path`) after the landing root."""
+    """Listed path of a file: its full path after the landing root.
+
+    `full` is a plain path. By default it is the scanned file's
+    `_metadata.file_path`, a URI whose percent escapes are decoded; a `+` in it
+    is a plus sign, not a space.
+    """
     prefix = _strip_scheme(root)
-    full = F.col("_metadata.file_path") if full is None else full
-    decoded = F.url_decode(full)
-    bare = F.regexp_replace(decoded, _SCHEME.pattern, "")
-    return F.substring(bare, len(prefix) + 2, 1 << 20)
+    if full is None:
+        full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    bare = F.regexp_replace(full, _SCHEME.pattern, "")
+    return F.substr(bare, F.lit(len(prefix) + 2))
 
 
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +65,7 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     Only file metadata is read (the content column is pruned). `path` is
     relative to `root`, `object_id` a hash of it, and `created_at` /
     `updated_at` the modification time, as an object store lists it. Layout
-    and header are unknown here; the CSV readers take headers from the files.
+    and header are unknown here; the readers find them in the files.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
@@ -78,20 +83,6 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin `df` over the session's cores when it has fewer splits.
-
-    A small staged table can arrive in fewer Parquet row groups than there
-    are cores; the conversion work then runs on a few cores only. Large
-    inputs have many more splits than cores and are left as they are, with no
-    shuffle added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def staged_text_records(listing: DataFrame, raw: DataFrame) -> DataFrame:
     """Text records of loadable objects, with CSV missing-value markers nulled.
 
@@ -103,7 +94,7 @@ def staged_text_records(listing: DataFrame, raw: DataFrame) -> DataFrame:
     """
     objects = loadable_objects(listing).select(
         "object_id", "path", "base_name", "format", "layout", "created_at")
-    joined = spread(raw).join(objects, "object_id")
+    joined = raw.join(objects, "object_id")
     fields = [f"CASE WHEN layout = 'csv' THEN {null_csv_tokens_sql(sql_name(c))} "
               f"ELSE {sql_name(c)} END AS {sql_name(c)}" for c in RAW_COLUMNS]
     return joined.selectExpr("object_id", "line_no", "path", "base_name", "format",
