@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from impressa.plans import landing_zone, loads, records, reporting
+from impressa.plans import changes, landing_zone, loads, records, reporting
 from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -52,6 +52,14 @@ CASES = [
     (loads.append_table, loads.APPEND_TABLE_SQL),
     (loads.record_processed_files, loads.RECORD_PROCESSED_FILES_SQL),
     (loads.catch_up_daily_runs, loads.CATCH_UP_DAILY_RUNS_SQL),
+    (loads.repair_quarantine, loads.REPAIR_QUARANTINE_SQL),
+    (loads.remove_old_versions, loads.REMOVE_OLD_VERSIONS_SQL),
+    (loads.create_table_if_absent, reporting.SCAN_TABLE_SQL),
+    (changes.load_change_feed, changes.LOAD_CHANGE_FEED_SQL),
+    (changes.restated_hours, changes.RESTATED_HOURS_SQL),
+    (changes.audit_processed_files, changes.AUDIT_PROCESSED_FILES_SQL),
+    (changes.missing_deliveries, changes.MISSING_DELIVERIES_SQL),
+    (changes.revenue_per_targeting_value, changes.REVENUE_PER_TARGETING_VALUE_SQL),
 ]
 
 
