@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from impressa.session import fresh_dir
+
 
 def _pull(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Tie the neighbours of every node to the smallest of them and itself.
@@ -30,19 +32,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns of one orderable type. Alternating between the two
     ways of pulling neighbours together flattens every component into a star
     around its smallest node, in a number of rounds that grows with the
-    logarithm of its size. Each round is written to the checkpoint folder, so
-    a lost executor never restarts the loop, and only a count and a checksum
-    of the edges reach the driver. Nodes with very many neighbours are
+    logarithm of its size. Each round is written to the shared folder, so a
+    lost executor never restarts the loop, and only a count and a checksum of
+    the edges reach the driver. Nodes with very many neighbours are
     aggregated on the map side first.
     """
     a, b = edges.columns
-    current = (edges.where(F.col(a) != F.col(b))
-               .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-               .distinct().checkpoint())
+    folder, rounds = fresh_dir(edges.sparkSession, "components"), 0
+
+    def written(df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{rounds}")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{rounds}")
+
+    current = written(edges.where(F.col(a) != F.col(b))
+                      .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+                      .distinct())
     seen = None
     while True:
         mark = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == seen:
             return current
         seen = mark
-        current = _pull(_pull(current, True).distinct(), False).distinct().checkpoint()
+        rounds += 1
+        current = written(_pull(_pull(current, True).distinct(), False).distinct())

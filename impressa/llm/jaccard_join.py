@@ -7,10 +7,14 @@ bound that their sizes set are dropped as the counts are summed.
 
 Which rows can be linked follows from their sizes. Sets of a and b n-grams
 with similarity t differ in at most d = (a + b)(1 - t)/(1 + t) n-grams. If all
-possible n-grams are dealt into d + 2 parts or more by their hash, two linked
-sets agree in two parts at least. So rows meet only if they have a part in
-common, and no link is lost. (Of two parts because one may be empty in both,
-which says nothing; only sets with several empty parts have to count these.)
+possible n-grams are dealt into more than d parts by their hash, two linked
+sets agree in one part at least. So rows meet only if they have a part in
+common, and no link is lost.
+
+A part that is empty in both sets says nothing. So there are some parts to
+spare: linked sets then agree in more parts than are usually empty. Two linked
+sets that agree in empty parts alone both have more of these than there are
+parts to spare; such sets are dealt out anew by another hash.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ BLOCK_ROWS, BLOCK_NGRAMS = 1024, 1 << 20
 #: Part values that a task groups at once before they are shuffled.
 GROUPED_VALUES = 1 << 21
 
+#: How often sets with many empty parts are dealt out, until empty parts count too.
+DEALS = 6
+
 _ODD = np.uint64(0xD1342543DE82EF95)
 
 
@@ -59,7 +66,7 @@ def part_counts(size: int, percent: int) -> list[int]:
     """
     def parts(larger: int) -> int:
         differing, step = 2 * larger * (100 - percent) // (100 + percent), 1
-        while differing and step < differing + 2:
+        while differing and step < differing + 2 + differing // 8:
             step += max(1, step // 2)
         return step
 
@@ -71,54 +78,68 @@ def part_counts(size: int, percent: int) -> list[int]:
     return [s for s in steps if s > 1]
 
 
+def _spare(parts: int) -> int:
+    """In how many parts at least linked sets agree under this number of parts, less one."""
+    differing = parts - 2
+    while differing + 2 + differing // 8 > parts:
+        differing -= 1
+    return parts - differing - 1
+
+
 def _part_values(grams: np.ndarray, percent: int) -> np.ndarray:
     """One 64-bit value for the content of each part of a set."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
     out = []
     for parts in part_counts(len(grams), percent):
-        part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-        label = np.arange(parts, dtype=np.uint64) + np.uint64(parts << 32)
-        values = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(label))
-        filled = cuts[1:] > cuts[:-1]
-        out.append(values if parts - filled.sum() > 1 else values[filled])
+        for deal in range(DEALS):
+            dealt = mix(grams + np.uint64(deal))
+            part = ((dealt >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            order = np.argsort(part)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(dealt[order], dtype=np.uint64)])
+            cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+            label = np.arange(parts, dtype=np.uint64) + np.uint64((parts << 32) + (deal << 60))
+            values = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(label))
+            filled = cuts[1:] > cuts[:-1]
+            done = parts - filled.sum() <= _spare(parts)
+            out.append(values if deal == DEALS - 1 and not done else values[filled])
+            if done:
+                break
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _group_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Group the part values of a task's documents.
+def _group_values(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Group a task's documents by the values of their parts: (document, its values) each.
 
-    Gives a row (value, lowest document) per value, and a row (NULL, document,
-    lowest document) for each other document with it: however many documents
-    share a value, a task sends one row of it into the shuffle.
+    Gives a row (value, lowest document, the same) per value, and a row
+    (any value, document, lowest document) for each other document with it.
+    However many documents share a value, a task sends one row of it into the
+    shuffle.
     """
-    def grouped(values: list[np.ndarray], docs: list[np.ndarray]) -> pa.RecordBatch:
+    def grouped(docs: list[np.ndarray], values: list[np.ndarray]) -> pa.RecordBatch:
         value, doc = np.concatenate(values), np.concatenate(docs)
         order = np.lexsort([doc, value])
         value, doc = value[order], doc[order]
-        new = np.concatenate([[True], value[1:] != value[:-1]]) if len(value) else np.zeros(0, bool)
+        new = np.append(True, value[1:] != value[:-1])[:len(value)]
         low = doc[new][np.cumsum(new) - 1]
         # Documents of one group often share many values: their pair is needed once.
         pairs = np.unique(np.stack([doc, low], axis=1)[doc != low], axis=0)
-        return pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([value[new], np.zeros(len(pairs), np.int64)]),
-                     mask=np.arange(new.sum() + len(pairs)) >= new.sum()),
-            pa.array(np.concatenate([doc[new], pairs[:, 0]])),
-            pa.array(np.concatenate([doc[new], pairs[:, 1]]))], ["value", "a", "b"])
-
-    values, docs, held = [], [], 0
-    for batch in batches:
-        parts = batch.column("parts")
-        found = parts.flatten().to_numpy(zero_copy_only=False)
-        lengths = parts.value_lengths().to_numpy(zero_copy_only=False)
-        values.append(found)
-        docs.append(np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), lengths))
-        held += len(found)
+        value, doc = value[new], doc[new]
+        order = np.argsort(doc, kind="stable")  # rows of one document side by side compress well
+        value, doc = value[order], doc[order]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([value, mix(pairs[:, 0].astype(np.uint64))]).view(np.int64)),
+             pa.array(np.concatenate([doc, pairs[:, 0]])),
+             pa.array(np.concatenate([doc, pairs[:, 1]]))], ["value", "a", "b"])
+
+    docs, values, held = [], [], 0
+    for doc, part_values in found:
+        docs.append(np.full(len(part_values), doc, np.int64))
+        values.append(part_values)
+        held += len(part_values)
         if held >= GROUPED_VALUES:
-            yield grouped(values, docs)
-            values, docs, held = [], [], 0
+            yield grouped(docs, values)
+            docs, values, held = [], [], 0
     if held:
-        yield grouped(values, docs)
+        yield grouped(docs, values)
 
 
 def _linked(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
@@ -167,26 +188,24 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
     document for its links. Other columns are ignored and repeated rows stay.
 
     Equal sets are one row of the matrix. Parts that several rows have in
-    common tie these into clusters; a cluster is split into blocks, each pair
-    of blocks is multiplied on its own, and only enough links to connect its
+    common tie these into clusters; a cluster is split by size and into blocks,
+    each pair of blocks is multiplied on its own, and only enough links to connect its
     groups leave a task. So copies and near copies, however many, neither meet
     in one task nor multiply into pairs.
     """
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                part = batch.slice(begin, 1000)
-                sizes, digests, values = [], [], []
-                for grams in ngram_sets(part.column("text"), words):
-                    sizes.append(len(grams))
-                    digests.append(hashlib.blake2b(grams, digest_size=16).digest() if len(grams) else None)
-                    values.append(_part_values(grams, percent).view(np.int64))
-                at = np.concatenate([[0], np.cumsum([len(v) for v in values])])
-                parts = pa.ListArray.from_arrays(
-                    pa.array(at, pa.int32()), pa.array(np.concatenate(values)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes, pa.int64()),
-                     pa.array(digests, pa.binary()), parts], ["doc_id", "n_shingles", "same", "parts"])
+            found = [(len(g), hashlib.blake2b(g, digest_size=16).digest() if len(g) else None)
+                     for g in ngram_sets(batch.column("text"), words)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()),
+                 pa.array([d for _, d in found], pa.binary())], ["doc_id", "n_shingles", "same"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _group_values(
+            (doc, _part_values(grams, percent)) for batch in batches
+            for doc, grams in zip(batch.column("doc_id").to_pylist(),
+                                  ngram_sets(batch.column("text"), words)))
 
     def load_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,8 +213,8 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
                 part = batch.slice(begin, 1000)
                 grams = [g.tobytes() for g in ngram_sets(part.column("text"), words)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("cluster"), pa.array(grams, pa.binary())],
-                    ["doc_id", "cluster", "grams"])
+                    [*(part.column(c) for c in ("doc_id", "cluster", "level", "blocks")),
+                     pa.array(grams, pa.binary())], ["doc_id", "cluster", "level", "blocks", "grams"])
 
     def multiply(block: pa.Table) -> pa.Table:
         i, j = block["i"][0].as_py(), block["j"][0].as_py()
@@ -207,39 +226,43 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
                          "b": pa.array([y for _, y in links], pa.int64())})
 
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    scanned = docs.mapInArrow(
-        scan, "doc_id bigint, n_shingles bigint, same binary, parts array<bigint>").checkpoint()
-    known = scanned.where("same IS NOT NULL AND doc_id IS NOT NULL")
-    rows = known.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("parts").alias("parts"))
+    measured = docs.mapInArrow(
+        measure, "doc_id bigint, n_shingles bigint, same binary").checkpoint()
+    known = measured.where("same IS NOT NULL AND doc_id IS NOT NULL")
+    rows = known.groupBy("same").agg(F.min("doc_id").alias("doc_id"),
+                                     F.first("n_shingles").alias("n_shingles"))
 
-    grouped = (rows.select("doc_id", "parts")
-               .mapInArrow(_group_values, "value bigint, a bigint, b bigint"))
     lowest = F.min("a").over(Window.partitionBy("value"))
     met = connected_components(
-        grouped.where("value IS NULL").select("a", "b")
-        .union(grouped.where("value IS NOT NULL").select("a", lowest.alias("b"))
-               .where("a != b")))
-    clusters = met.select(F.col("a").alias("doc_id"), F.col("b").alias("cluster")).union(
-        met.select("b", "b").distinct())
-
-    sets = (docs.join(clusters, "doc_id").mapInArrow(
-        load_sets, "doc_id bigint, cluster bigint, grams binary")
-        .dropDuplicates(["doc_id", "grams"]).checkpoint())
-    blocks = sets.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS),
-        F.ceil(F.sum(F.octet_length("grams").cast("bigint")) / (8 * BLOCK_NGRAMS))).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = (sets.join(blocks, "cluster")
-              .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-              .withColumn("other", other)
+        docs.where("doc_id IS NOT NULL").mapInArrow(deal, "value bigint, a bigint, b bigint")
+        .select("a", F.least("b", lowest).alias("b")).where("a != b"))
+    clusters = (met.select(F.col("a").alias("doc_id"), F.col("b").alias("cluster"))
+                .union(met.select("b", "b").distinct())
+                .join(rows.select("doc_id", "n_shingles"), "doc_id"))
+
+    # Linked sets differ in size by less than a level, or by one level: a set
+    # also visits the level above its own, if that has sets of its own.
+    level = F.floor(F.log("n_shingles") / F.log(F.lit(100.1 / percent))).cast("int")
+    placed = clusters.select("doc_id", "cluster", "n_shingles", level.alias("at")).withColumn(
+        "level", F.explode(F.array(F.col("at"), F.col("at") + 1)))
+    blocks = placed.groupBy("cluster", "level").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("at").alias("top"), F.greatest(
+            F.ceil(F.count(F.lit(1)) / BLOCK_ROWS),
+            F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
+    wanted = (placed.join(blocks.where("rows > 1 AND top = level"), ["cluster", "level"])
+              .select("doc_id", "cluster", "level", "blocks"))
+    sets = docs.join(wanted, "doc_id").mapInArrow(
+        load_sets, "doc_id bigint, cluster bigint, level int, blocks int, grams binary")
+    paired = (sets.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-              .select("cluster", "i", "j", "own", "doc_id", "grams"))
-    links = paired.groupBy("cluster", "i", "j").applyInArrow(multiply, "a bigint, b bigint")
+              .select("cluster", "level", "i", "j", "own", "doc_id", "grams"))
+    links = paired.groupBy("cluster", "level", "i", "j").applyInArrow(multiply, "a bigint, b bigint")
 
     # Rows of equal sets are linked with the lowest of them.
     same = known.join(rows.select("same", F.col("doc_id").alias("lowest")), "same")
     components = connected_components(
         links.union(same.where("doc_id != lowest").select("doc_id", "lowest")))
-    return (scanned.select("doc_id", "n_shingles")
+    return (measured.select("doc_id", "n_shingles")
             .join(components.select(F.col("a").alias("doc_id"), "b"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("b", "doc_id").alias("component_id")))
