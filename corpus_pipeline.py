@@ -22,22 +22,32 @@ from impressa.session import fresh_dir
 TOKENIZER = "byte_bpe_50k.json"
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The documents in `changed` (doc_id, text), with the columns of `docs`."""
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    joined = docs.select(*others).join(changed.select("doc_id", "text"), "doc_id")
-    return joined.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents whose doc_id carries all their other columns as well, doc_id first.
+
+    Operators that change texts hand the key through, so that no join is
+    needed to get the columns back, and repeated rows stay apart.
+    """
+    others = ["doc_id", *[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]]
+    return docs.select(F.struct(*others).alias("doc_id"), "text")
+
+
+def _unkeyed(changed: DataFrame, text: str, columns: list[str]) -> DataFrame:
+    """The columns of the documents again, with their new text and its length."""
+    return (changed.select("doc_id.*", F.col(text).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("bigint")).select(*columns))
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that don't read like prose, and documents that are mostly such lines."""
-    judged = quality_rules.apply_quality_rules(docs)
-    return _with_text(docs, judged.where("kept").select("doc_id", F.col("clean_text").alias("text")))
+    judged = quality_rules.apply_quality_rules(_keyed(docs))
+    return _unkeyed(judged.where("kept"), "clean_text", docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop passages of lines that an earlier document holds, and documents left empty."""
-    return _with_text(docs, line_dedup.remove_repeated_lines(docs).where(F.trim("text") != ""))
+    left = line_dedup.remove_repeated_lines(_keyed(docs))
+    return _unkeyed(left.where(F.trim("text") != ""), "text", docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
