@@ -7,17 +7,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.llm import (
     decontamination,
     jaccard_join,
+    lexical_ranking,
     license_scan,
     line_dedup,
     packing,
     quality_classifier,
     quality_rules,
+    repeated_passages,
+    repetition_runs,
     sharding,
     suffix_dedup,
     url_filter,
@@ -104,3 +107,36 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     return (suffix_dedup.remove_repeated_bytes(_table(spark, data_dir, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans",
                     F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word passages of earlier ones."""
+    left = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", _sha256("kept").alias("kept_sha256"))
+
+
+def word_repetitions(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words: their number, the longest, and checksums.
+
+    Of equally long runs the first counts, then the one with the shorter period.
+    """
+    runs = repetition_runs.collapse_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period, r.alias("run")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return (runs.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"),
+                        F.array_max(ranked).getField("run").alias("run"),
+                        F.sha2(listed, 256).alias("runs_sha256"), _sha256("collapsed").alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "run.start", "run.length", "run.period",
+                    F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_ranking.rank_documents(_table(spark, data_dir, "documents"),
+                                          _table(spark, data_dir, "benchmark"))
+
+
+def _sha256(text: str) -> Column:
+    return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)

@@ -78,26 +78,38 @@ def text_groups(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray
         begin = end
 
 
-class Substrings:
-    """Hashes of any stretches of some bytes, from running sums."""
+class Stretches:
+    """Hashes of any stretches of a sequence of 64-bit codes, from running sums."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, codes: np.ndarray):
         forward, self.inverse = _FORWARD, _INVERSE
-        if len(data) >= len(forward):
-            forward, self.inverse = _powers(_STEP, len(data) + 1), _powers(_BACK, len(data) + 1)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * forward[:len(data)], dtype=np.uint64, out=self.sums[1:])
+        if len(codes) >= len(forward):
+            forward, self.inverse = _powers(_STEP, len(codes) + 1), _powers(_BACK, len(codes) + 1)
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * forward[:len(codes)], dtype=np.uint64, out=self.sums[1:])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
-def hash_words(texts: pa.Array, fold_case: bool = True, marks: bool = True) -> Iterator[Words]:
+class Substrings(Stretches):
+    """Hashes of any stretches of some bytes."""
+
+    def __init__(self, data: np.ndarray):
+        super().__init__(_BYTE_CODES[data])
+
+
+def hash_words(texts: pa.Array, fold_case: bool = True, marks: bool = True,
+               separators: bytes = b"") -> Iterator[Words]:
     """The words of all texts, a group of texts at a time, in order.
 
-    `marks`: whether ASCII punctuation belongs to words.
+    `marks`: whether ASCII punctuation belongs to words. `separators` are
+    further bytes that separate words.
     """
     blank = _BLANK if marks else _BLANK_OR_MARK
+    if separators:
+        blank = blank.copy()
+        blank[list(separators)] = True
     for rows, data, offsets in text_groups(texts):
         yield _hash_group(rows, data, offsets, fold_case, blank)
 
