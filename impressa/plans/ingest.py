@@ -66,14 +66,16 @@ def run_load(spark: SparkSession, listing: DataFrame, read_text: TextSource,
              use_ledger: bool = True, use_history: bool = True,
              first_rows: int | None = None, deduplicate: bool = True,
              objects: DataFrame | None = None, tag: str | None = None,
-             batch_root: str | None = None) -> RunSummary:
+             batch_root: str | None = None,
+             before_merge: Callable[[DataFrame, TableStore], None] | None = None) -> RunSummary:
     """Run one load and return its counts.
 
     `use_ledger=False` reads every loadable object (rebuild, full merge);
     `use_history=False` ignores the stored table (rebuild); `first_rows=N`
     keeps the first N records of each object, before validation;
     `deduplicate=False` appends without merging; `objects` replaces the
-    object selection (for example one day of a catch-up).
+    object selection (for example one day of a catch-up); `before_merge` is
+    called with the valid records and the table they are about to enter.
     """
     tag = tag or new_tag()
     summary = RunSummary(tag=tag)
@@ -115,6 +117,8 @@ def run_load(spark: SparkSession, listing: DataFrame, read_text: TextSource,
     staged = spark.read.parquet(batch_path)
     valid = staged.where(F.size("violations") == 0).select(*FACT_NAMES)
     files = [r["base_name"] for r in objects.select("base_name").distinct().collect()]
+    if before_merge:
+        before_merge(valid, table)
     before = table.rows() if use_history else 0
     if not deduplicate:
         summary.version = table.append(valid, tag, files)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from impressa.operators import ledger as ops
+from impressa.operators import redelivery
 from impressa.plans import inputs
+from impressa.schema import FACT_NAMES
 from impressa.sources import landing
 
 
@@ -43,6 +45,12 @@ def schema_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.schema_drift_by_file(inputs.listing(spark, data_dir))
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files with nine tenths of their records in an earlier file, whatever their names."""
+    return redelivery.redelivered_files(
+        inputs.conformed_records(spark, data_dir, ("object_id", "created_at")).drop("violations"))
+
+
 # Reference SQL (DuckDB) over the views `landing_objects` and `processed_files`.
 
 _NAMED = """
@@ -122,3 +130,12 @@ FROM p"""
 
 
 SCHEMA_DRIFT_BY_FILE_SQL = _schema_drift_sql()
+
+REDELIVERED_FILES_SQL = f"""WITH {inputs.CONFORMED_RECORDS_CTE},
+held AS (
+  SELECT DISTINCT object_id, created_at, ROW({", ".join(FACT_NAMES)}) AS record FROM conformed),
+sizes AS (SELECT object_id, count(*) AS records FROM held GROUP BY object_id)
+SELECT b.object_id, a.object_id AS earlier_object_id, any_value(s.records) AS records, count(*) AS repeated_records
+FROM held a JOIN held b ON a.record = b.record AND (a.created_at, a.object_id) < (b.created_at, b.object_id)
+JOIN sizes s ON s.object_id = b.object_id
+GROUP BY b.object_id, a.object_id HAVING 10 * count(*) >= 9 * any_value(s.records)"""

@@ -9,6 +9,10 @@ returns the published result read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,8 @@ from impressa.plans.store import LedgerStore, TableStore
 from impressa.session import fresh_dir
 from impressa.sources.landing import loadable_objects
 
+BeforeMerge = Callable[[dt.date, DataFrame | None, TableStore], None]
+
 
 def open_stores(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                 label: str = "load", with_state: bool = True) -> tuple[TableStore, LedgerStore]:
@@ -119,13 +125,13 @@ def planned_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_daily_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None
                         ) -> DataFrame:
     """Replay the landing zone as one load per upload day, in day order; its counts per day."""
-    return _daily_runs(spark, data_dir, warehouse)[0]
+    return daily_runs(spark, data_dir, warehouse)[0]
 
 
 def remove_old_versions(spark: SparkSession, data_dir: str, warehouse: str | None = None
                         ) -> DataFrame:
     """Catch up in daily runs, compact the table, and delete what only older versions used."""
-    _, table = _daily_runs(spark, data_dir, warehouse)
+    _, table = daily_runs(spark, data_dir, warehouse)
     table.compact()
     table.remove_old_versions()
     return table.read()
@@ -151,12 +157,16 @@ def repair_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None
     return table.read()
 
 
-def _daily_runs(spark: SparkSession, data_dir: str, warehouse: str | None
-                ) -> tuple[DataFrame, TableStore]:
-    """Each day's run reads the loadable objects created that day whose base
+def daily_runs(spark: SparkSession, data_dir: str, warehouse: str | None,
+               before_merge: BeforeMerge | None = None) -> tuple[DataFrame, TableStore]:
+    """The counts of one load per upload day, and the table after the last.
+
+    Each day's run reads the loadable objects created that day whose base
     name no earlier run or ledger entry holds, publishes its table, then
     records its names. The days are a short list of control steps; all data
-    work inside a run is distributed.
+    work inside a run is distributed. `before_merge` is called each day with
+    the day, the records about to be merged and the table before them; on days
+    without new objects with None instead of records.
     """
     table, ledger = open_stores(spark, data_dir, warehouse, "catch-up")
     listing = inputs.listing(spark, data_dir)
@@ -172,8 +182,11 @@ def _daily_runs(spark: SparkSession, data_dir: str, warehouse: str | None
             # Nothing new that day: the published table (merged by an earlier
             # run) stays as it is.
             rows.append((day, 0, 0, 0, rows[-1][4]))
+            if before_merge:
+                before_merge(day, None, table)
             continue
-        s = run_load(spark, listing, source, table, ledger, objects=fresh)
+        s = run_load(spark, listing, source, table, ledger, objects=fresh,
+                     before_merge=before_merge and partial(before_merge, day))
         rows.append((day, s.objects_new, s.records_read - s.records_invalid,
                      s.duplicates, s.rows_kept))
     return spark.createDataFrame(
@@ -275,17 +288,20 @@ SELECT {_facts()} FROM new_valid WHERE object_id IN (
   SELECT o.object_id FROM new_objects o WHERE CAST(o.created_at AS DATE) = (
     SELECT min(CAST(p.created_at AS DATE)) FROM new_objects p WHERE p.base_name = o.base_name))"""))
 
-# Daily runs in closed form: a base name is loaded on the first upload day of
-# its loadable objects (objects of that name created that day are all read),
-# and a key first enters the table on the first run that brings it.
-CATCH_UP_DAILY_RUNS_SQL = _with("""
+# Further common table expressions for daily runs: a base name is loaded on the
+# first upload day of its loadable objects (objects of that name created that
+# day are all read).
+DAILY_LOADS_CTE = """
 , days AS (SELECT DISTINCT CAST(created_at AS DATE) AS run_day FROM landing_objects),
 eligible AS (
   SELECT *, CAST(created_at AS DATE) AS day FROM loadable o
   WHERE NOT EXISTS (SELECT 1 FROM processed_files p WHERE p.filename = o.base_name)),
 loaded AS (
   SELECT * FROM eligible e
-  WHERE e.day = (SELECT min(day) FROM eligible f WHERE f.base_name = e.base_name)),
+  WHERE e.day = (SELECT min(day) FROM eligible f WHERE f.base_name = e.base_name))"""
+
+# A key first enters the table on the first run that brings it.
+CATCH_UP_DAILY_RUNS_SQL = _with(DAILY_LOADS_CTE + """,
 run_records AS (
   SELECT v.orderid, v.lineitemid, v.keypart, l.day FROM valid v
   JOIN loaded l ON v.object_id = l.object_id),

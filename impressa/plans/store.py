@@ -111,14 +111,21 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
 
-    def read(self) -> DataFrame:
-        """The table as of the newest commit, columns in schema order."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of the newest commit, columns in schema order.
+
+        With `keys` only the rows of these keys; all others stay where they are.
+        """
+        def rows(paths: list[str]) -> DataFrame:
+            folders = self._folders(paths)
+            return folders if keys is None else folders.join(keys, KEY, "left_semi").select(*self.columns)
+
         head = self.head()
         if head.merged <= 1:
-            return self._folders(head.paths)
-        merged = keep_latest(self._folders(head.paths[:head.merged])).select(*self.columns)
+            return rows(head.paths)
+        merged = keep_latest(rows(head.paths[:head.merged])).select(*self.columns)
         rest = head.paths[head.merged:]
-        return merged.unionByName(self._folders(rest)) if rest else merged
+        return merged.unionByName(rows(rest)) if rest else merged
 
     def create_if_absent(self) -> None:
         """Publish an empty table, unless the store has one."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime partition coalescing,
 # skew-join splitting, broadcast of sides measured small at runtime) and
@@ -68,3 +68,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder, for one job's own tables."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """`df` written once to the shared folder and read back.
+
+    A lost executor then recomputes from that table. Joins with it can also be
+    split where one key is hot, which Spark doesn't do while a side of the join
+    is still an aggregate by the same key.
+    """
+    path = f"{fresh_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
