@@ -157,6 +157,22 @@ def repair_event_times(spark: SparkSession, table: TableStore, batch_path: str)
     return rest
 
 
+def withdraw_faulty_files(spark: SparkSession, table: TableStore, batch_path: str, load_tag: str,
+                          percent: int = 1) -> int:
+    """Take all records of a load's faulty files out of the table; returns the version.
+
+    A file is faulty if more than `percent` % of its records break a constraint.
+    Rows that only its records had displaced come back. The ledger keeps the
+    files' names, so they aren't loaded again.
+    """
+    staged = spark.read.parquet(batch_path)
+    broken = F.count_if(F.size("violations") > 0)
+    faulty = (staged.groupBy("object_id").agg(broken.alias("broken"), F.count(F.lit(1)).alias("records"))
+              .where(100 * F.col("broken") > percent * F.col("records")))
+    sound = staged.where(F.size("violations") == 0).join(faulty, "object_id", "left_anti")
+    return table.replace_merged(load_tag, keep_latest(sound.select(*FACT_NAMES)), f"withdraw-{load_tag}")
+
+
 def staged_source(raw: DataFrame) -> TextSource:
     """A text source over a staged text table (every record of every object)."""
     from impressa.sources.landing import staged_text_records

@@ -26,6 +26,7 @@ from impressa.plans.ingest import (
     staged_source,
     summary_frame,
 )
+from impressa.plans.ingest import withdraw_faulty_files as withdraw_files
 from impressa.plans.store import LedgerStore, TableStore
 from impressa.session import fresh_dir
 from impressa.sources.landing import loadable_objects
@@ -157,6 +158,13 @@ def repair_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None
     return table.read()
 
 
+def withdraw_faulty_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One load, then the table without the records of its faulty files."""
+    summary, table, _ = _load(spark, data_dir, warehouse, "withdraw")
+    withdraw_files(spark, table, summary.extra["batch_path"], summary.tag)
+    return table.read()
+
+
 def daily_runs(spark: SparkSession, data_dir: str, warehouse: str | None,
                before_merge: BeforeMerge | None = None) -> tuple[DataFrame, TableStore]:
     """The counts of one load per upload day, and the table after the last.
@@ -288,6 +296,13 @@ SELECT {_facts()} FROM new_valid WHERE object_id IN (
   SELECT o.object_id FROM new_objects o WHERE CAST(o.created_at AS DATE) = (
     SELECT min(CAST(p.created_at AS DATE)) FROM new_objects p WHERE p.base_name = o.base_name))"""))
 
+WITHDRAW_FAULTY_FILES_SQL = _with(f""",
+faulty AS (
+  SELECT object_id FROM conformed GROUP BY object_id
+  HAVING 100 * count(*) FILTER (len(violations) > 0) > count(*))
+{_newest(f"SELECT {_facts()} FROM new_valid WHERE object_id NOT IN (SELECT object_id FROM faulty) "
+         f"UNION ALL SELECT {_facts()} FROM ad_data")}""")
+
 # Further common table expressions for daily runs: a base name is loaded on the
 # first upload day of its loadable objects (objects of that name created that
 # day are all read).

@@ -174,6 +174,26 @@ class TableStore:
         paths = [*head.paths, folder]
         return self._commit(Version(head.number + 1, paths, len(paths), before + added), tag, files)
 
+    def replace_merged(self, merged_tag: str, df: DataFrame, tag: str) -> int:
+        """Let `df` stand in for the rows that an earlier merge added; returns the version.
+
+        The rows that the merge had displaced are still in their folders, and
+        come back where `df` has nothing newer. A merge that `compact` has
+        rewritten since can't be replaced.
+        """
+        if self.is_committed(tag):
+            return self.head().number
+        log = self.commits()
+        merge = log and log.where(F.col("tag") == merged_tag).first()
+        head = self.head()
+        if not merge or merge["paths"][-1] not in head.paths[:head.merged]:
+            raise ValueError(f"no merge {merged_tag} to replace in {self.root}")
+        folder = self._write(df)
+        paths = [folder if p == merge["paths"][-1] else p for p in head.paths]
+        keys = self._folders(paths[:head.merged]).select(*KEY).distinct().count()
+        rest = self._folders(paths[head.merged:]).count() if paths[head.merged:] else 0
+        return self._commit(Version(head.number + 1, paths, head.merged, keys + rest), tag, None)
+
     def append(self, df: DataFrame, tag: str | None = None, files: list[str] | None = None) -> int:
         """Add `df`'s rows to the table as a new version, all kept; returns the version."""
         head, before = self.head(), self.rows()

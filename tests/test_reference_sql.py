@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from impressa.plans import changes, landing_zone, loads, records, reporting
+from impressa.plans import analysis, changes, history, landing_zone, loads, records, reporting
 from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -60,6 +60,14 @@ CASES = [
     (changes.audit_processed_files, changes.AUDIT_PROCESSED_FILES_SQL),
     (changes.missing_deliveries, changes.MISSING_DELIVERIES_SQL),
     (changes.revenue_per_targeting_value, changes.REVENUE_PER_TARGETING_VALUE_SQL),
+    (loads.withdraw_faulty_files, loads.WITHDRAW_FAULTY_FILES_SQL),
+    (landing_zone.redelivered_files, landing_zone.REDELIVERED_FILES_SQL),
+    (history.table_as_of, history.TABLE_AS_OF_SQL),
+    (history.hourly_figures_kept_current, history.HOURLY_FIGURES_KEPT_CURRENT_SQL),
+    (analysis.running_revenue, analysis.RUNNING_REVENUE_SQL),
+    (analysis.unusual_revenue_hours, analysis.UNUSUAL_REVENUE_HOURS_SQL),
+    (analysis.targeting_combinations, analysis.TARGETING_COMBINATIONS_SQL),
+    (analysis.violation_hotspots, analysis.VIOLATION_HOTSPOTS_SQL),
 ]
 
 
@@ -69,3 +77,13 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     got = job(spark, data_dir).collect()
     assert_same_rows(got, duck_rows(data_dir, sql))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_estimated_impressions_lie_within_five_percent(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact = {(a, b): n for a, b, n in duck_rows(data_dir, analysis.IMPRESSIONS_IN_ANY_PERIOD_SQL)}
+    got = {(r["first_day"], r["last_day"]): r["impressions_estimate"]
+           for r in analysis.impressions_in_any_period(spark, data_dir).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[p] - n) <= 0.05 * n for p, n in exact.items())
