@@ -19,7 +19,7 @@ def test_running_revenue_by_microsecond(spark):
     assert got == {5: 0.0, 0: 1.0, 1: 3.0, 2: 7.0, 3: 7.0, 4: 15.0, 6: 31.0}
 
 
-@pytest.mark.parametrize("bits, rows, nodes", [(2, 2, 1 << 20), (1, 1, 2), (10, 64, 1 << 20)])
+@pytest.mark.parametrize("bits, rows, nodes", [(3, 4, 1 << 20), (1, 2, 2), (10, 64, 1 << 20)])
 def test_copy_differences_equal_a_plain_comparison(spark, monkeypatch, bits, rows, nodes):
     for name, value in (("NODE_BITS", bits), ("NODE_ROWS", rows), ("MAX_NODES", nodes)):
         monkeypatch.setattr(copies, name, value)
