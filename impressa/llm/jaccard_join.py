@@ -24,16 +24,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impressa.llm.components import connected_components
+from impressa.llm.packed_columns import binary, pack_by, unpack
 from impressa.llm.text_hashing import hash_words, mix
 
 #: Bounds of a block of the matrix: rows, and n-grams in all rows together.
-BLOCK_ROWS, BLOCK_NGRAMS = 1024, 1 << 20
+BLOCK_ROWS, BLOCK_NGRAMS = 4096, 1 << 21
 #: Part values that a task groups at once before they are shuffled.
 GROUPED_VALUES = 1 << 21
+#: N-grams whose part values meet in one group; there are fewer values than n-grams.
+VALUES_PER_PART = 1 << 21
 
 #: How often sets with many empty parts are dealt out, until empty parts count too.
 DEALS = 6
@@ -106,29 +110,47 @@ def _part_values(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _group_values(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _shortened(grams: np.ndarray) -> bytes:
+    """The lowest six bytes of each n-gram, enough to tell those of one block apart."""
+    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _restored(grams: bytes) -> np.ndarray:
+    whole = np.zeros((len(grams) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(grams, np.uint8).reshape(-1, 6)
+    return whole.view("<u8")[:, 0]
+
+
+def _lowest(value: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents by the values they have: each value, its lowest document, and the pairs.
+
+    Pairs tie every other document of a value to its lowest. Documents often
+    share many values; their pair is given once.
+    """
+    order = np.lexsort([doc, value])
+    value, doc = value[order], doc[order]
+    new = np.append(True, value[1:] != value[:-1])[:len(value)]
+    low = doc[new][np.cumsum(new) - 1]
+    return value[new], doc[new], np.unique(np.stack([doc, low], axis=1)[doc != low], axis=0)
+
+
+def _group_values(found: Iterator[tuple[np.ndarray, np.ndarray]], parts: int) -> Iterator[pa.RecordBatch]:
     """Group a task's documents by the values of their parts: (document, its values) each.
 
-    Gives a row (value, lowest document, the same) per value, and a row
-    (any value, document, lowest document) for each other document with it.
-    However many documents share a value, a task sends one row of it into the
-    shuffle.
+    However many documents share a value, a task sends one of them into the
+    shuffle, packed with the values that go the same way. The pairs that tie
+    the others to it are known already.
     """
     def grouped(docs: list[np.ndarray], values: list[np.ndarray]) -> pa.RecordBatch:
-        value, doc = np.concatenate(values), np.concatenate(docs)
-        order = np.lexsort([doc, value])
-        value, doc = value[order], doc[order]
-        new = np.append(True, value[1:] != value[:-1])[:len(value)]
-        low = doc[new][np.cumsum(new) - 1]
-        # Documents of one group often share many values: their pair is needed once.
-        pairs = np.unique(np.stack([doc, low], axis=1)[doc != low], axis=0)
-        value, doc = value[new], doc[new]
-        order = np.argsort(doc, kind="stable")  # rows of one document side by side compress well
+        value, doc, pairs = _lowest(np.concatenate(values), np.concatenate(docs))
+        order = np.argsort(doc, kind="stable")  # values of one document side by side pack well
         value, doc = value[order], doc[order]
+        rows = [(p, False, v) for p, v in pack_by(value % np.uint64(parts), value, doc)]
+        rows += [(p, True, v) for p, v in pack_by(pairs[:, 0] % parts, pairs[:, 0], pairs[:, 1])]
+        part, known, packed = zip(*rows) if rows else ([], [], [])
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([value, mix(pairs[:, 0].astype(np.uint64))]).view(np.int64)),
-             pa.array(np.concatenate([doc, pairs[:, 0]])),
-             pa.array(np.concatenate([doc, pairs[:, 1]]))], ["value", "a", "b"])
+            [pa.array(part, pa.int64()), pa.array(known, pa.bool_()), binary(list(packed))],
+            ["part", "known", "packed"])
 
     docs, values, held = [], [], 0
     for doc, part_values in found:
@@ -142,6 +164,14 @@ def _group_values(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa
         yield grouped(docs, values)
 
 
+def _tied(part: pa.Table) -> pa.Table:
+    """The pairs (document, lowest document) of all values that meet in a part."""
+    known, packed = part.column("known"), part.column("packed")
+    value, doc = unpack(packed.filter(pc.invert(known)).to_pylist(), 2)
+    pairs = np.concatenate([unpack(packed.filter(known).to_pylist(), 2).T, _lowest(value, doc)[2]])
+    return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+
 def _linked(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
             percent: int) -> list[tuple[int, int]]:
     """Links between the rows `left` and `right` of a block, one for each join of two groups.
@@ -151,12 +181,12 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np
     others add no link of their own.
     """
     sizes = np.array([len(s) for s in sets])
-    row = np.repeat(np.arange(len(sets)), sizes)
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     order = np.argsort(grams := np.concatenate(sets), kind="stable")
     grams, row = grams[order], row[order]
-    column = np.cumsum(np.concatenate([[0], grams[1:] != grams[:-1]]))
+    column = np.cumsum(np.concatenate([[0], grams[1:] != grams[:-1]]), dtype=np.int32)
     begins = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1], [True]]))
-    columns = np.empty(len(order), np.int64)  # of each row's n-grams, row after row
+    columns = np.empty(len(order), np.int32)  # of each row's n-grams, row after row
     columns[order] = column
     ends = np.cumsum(sizes)
     group = np.arange(len(sets))
@@ -202,16 +232,16 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
                  pa.array([d for _, d in found], pa.binary())], ["doc_id", "n_shingles", "same"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _group_values(
-            (doc, _part_values(grams, percent)) for batch in batches
-            for doc, grams in zip(batch.column("doc_id").to_pylist(),
-                                  ngram_sets(batch.column("text"), words)))
+        found = ((doc, _part_values(grams, percent)) for batch in batches
+                 for doc, grams in zip(batch.column("doc_id").to_pylist(),
+                                       ngram_sets(batch.column("text"), words)))
+        return _group_values(found, parts)
 
     def load_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, 1000):
                 part = batch.slice(begin, 1000)
-                grams = [g.tobytes() for g in ngram_sets(part.column("text"), words)]
+                grams = [_shortened(g) for g in ngram_sets(part.column("text"), words)]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in ("doc_id", "cluster", "level", "blocks")),
                      pa.array(grams, pa.binary())], ["doc_id", "cluster", "level", "blocks", "grams"])
@@ -220,7 +250,7 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
         i, j = block["i"][0].as_py(), block["j"][0].as_py()
         own = block["own"].to_numpy()
         links = _linked(block["doc_id"].to_numpy(),
-                        [np.frombuffer(g, np.uint64) for g in block["grams"].to_pylist()],
+                        [_restored(g) for g in block["grams"].to_pylist()],
                         own == i, own == j, percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()),
                          "b": pa.array([y for _, y in links], pa.int64())})
@@ -232,10 +262,10 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
     rows = known.groupBy("same").agg(F.min("doc_id").alias("doc_id"),
                                      F.first("n_shingles").alias("n_shingles"))
 
-    lowest = F.min("a").over(Window.partitionBy("value"))
+    parts = 1 + (known.agg(F.sum("n_shingles")).first()[0] or 0) // VALUES_PER_PART
     met = connected_components(
-        docs.where("doc_id IS NOT NULL").mapInArrow(deal, "value bigint, a bigint, b bigint")
-        .select("a", F.least("b", lowest).alias("b")).where("a != b"))
+        docs.where("doc_id IS NOT NULL").mapInArrow(deal, "part bigint, known boolean, packed binary")
+        .groupBy("part").applyInArrow(_tied, "a bigint, b bigint"))
     clusters = (met.select(F.col("a").alias("doc_id"), F.col("b").alias("cluster"))
                 .union(met.select("b", "b").distinct())
                 .join(rows.select("doc_id", "n_shingles"), "doc_id"))

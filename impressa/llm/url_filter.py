@@ -7,48 +7,39 @@ applied as one SQL expression, so scoring is a scan without any shuffle.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: URLs made up to show the classifier what to block: gambling, pill shops,
-#: adult pages, link farms, ad trackers and pirated software.
-BLOCKED_URLS = """
-casino-royal.example/slots      best-casino.example/win       online-casino.example/en/bonus
-win-casino.example/jackpot      poker-bets.example/play       sports-bets.example/en/odds
-free-bets.example/today         bet-win.example/bonus         free-spins.example/slots
-cheap-meds.example/order        pills-shop.example/buy        cheap-viagra.example/en/buy
-cheap-pills.example/de/order    diet-pills.example/offer      pharma-pills.example/cheap
-adult-video.example/watch       adult-chat.example/en/live    xxx-adult.example/x
-hot-x.example/adult             sex-cams.example/free         porn-tube.example/video
-spam-links.example/go           link-farm.example/list        seo-spam.example/en/links
-content-farm.example/page       farm-links.example/spam       bulk-spam.example/mail
-ads-server.example/click        track-ads.example/pixel       ad-tracker.example/en/count
-click-track.example/ads         pop-ads.example/banner        track-pixel.example/go
-warez-crack.example/keygen      free-crack.example/download   torrent-free.example/movies
-"""
-
-#: URLs made up as ordinary pages: news, schools, towns, shops, blogs, manuals.
-ALLOWED_URLS = """
-www.example/en/12               blog.garden.example/de/345    m.weather.example/fr/9
-news.city.example/en/2041       university.example/courses    library.example/en/books/77
-museum.example/es/visit         docs.software.example/guide   wiki.history.example/rome
-www.kitchen.example/recipes/5   school.example/en/term        hospital.example/contact
-blog.travel.example/es/800      www.another.example/en/471    m.nothing.example/fr/660
-theatre.example/en/tickets      northern.example/de/31        www.strand.example/en/618.html
-blog.eastern.example/en/519     science.example/articles/4    whether.example/en/785.html
-thinner.example/org/252         m.station.example/en/474      motion.example/en/148.html
-weathering.example/fr/65.html   blog.onion.example/es/978     www.heron.example/de/176
-bread.example/en/921            stable.example/en/333         www.interest.example/es/21
-forum.music.example/thread/8    photos.nature.example/en/44   www.council.example/minutes
-radio.example/programme/en      maps.example/road/12          www.tailor.example/suits
-"""
+#: Words that hosts of gambling, pill shops, adult pages, link farms, ad trackers,
+#: scams and pirated software are built from.
+JUNK_WORDS = """
+casino poker slots jackpot roulette blackjack betting bets gambling bingo viagra cialis pills meds pharmacy steroids
+xanax porn sex xxx adult nude cams escorts webcams milf spam backlinks linkfarm farmlinks clicks clicktrack tracker
+tracking adserver ads popads popunder banners payday loans cashadvance lottery sweepstakes prizes giveaway replica
+warez crack cracked keygen torrent torrents nulled serials
+""".split()
+
+#: Words of ordinary hosts, some of which hold the letters of a junk word.
+PLAIN_WORDS = """
+essex sussex middlesex alphabet betty better between pillar pillow pillars media medal comedy roads loads beads heads
+leads adsorption adulthood spinach track tracks racing cracker trackside loaned sexton cameras camp bangor
+news weather garden kitchen recipes school college university library museum theatre cinema music radio history science
+physics biology nature forest river mountain island harbour village town city council county hospital clinic dental
+travel hotel flights train station bus cycling football cricket tennis chess running fitness yoga fashion tailor shoes
+books poetry novel stories letters journal herald times daily weekly review opinion forum community family parents
+children toys games puzzle craft wool knitting pottery painting photo gallery design studio architecture engineering
+software docs manual tutorial code data maps road bridge energy solar water farm bakery bread coffee tea wine cheese
+market shop store online best free live club world home my the new first green blue royal golden north south east west
+mother brother other weathering thinner nation motion onion reading meeting thread threshold
+""".split()
 
 
 class UrlRule(NamedTuple):
@@ -95,11 +86,23 @@ def ngram_buckets(host: Column, path: Column, sizes: Sequence[int], buckets: int
                       for part, text in marked.items() for n in sizes])
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in labelled URLs: url, blocked (1 or 0)."""
-    return spark.createDataFrame(
-        [(f"https://{u}", label) for text, label in ((BLOCKED_URLS, 1), (ALLOWED_URLS, 0))
-         for u in text.split()], "url string, blocked int")
+def labelled_urls(spark: SparkSession, per_word: int = 8) -> DataFrame:
+    """A small table of made-up URLs: url, blocked (1 or 0).
+
+    Every word stands in `per_word` hosts, next to ordinary words in most, and
+    junk words in some paths. So ordinary words appear on both sides, and what
+    is left to tell them apart are the letters of the junk words.
+    """
+    hosts = ("{0}-{1}", "{1}-{0}", "{0}{1}", "{1}{0}", "www.{0}", "{1}.{0}-{2}", "{0}", "{2}.{1}{0}")
+    paths = ("", "/{2}", "/en/{2}/12", "/{2}.html")
+    rows = []
+    for blocked, words in ((1, JUNK_WORDS), (0, PLAIN_WORDS)):
+        for i, word in enumerate(words):
+            for k in range(per_word):
+                others = [PLAIN_WORDS[(i * per_word + k * step + step) % len(PLAIN_WORDS)] for step in (7, 31)]
+                url = f"https://{hosts[k % len(hosts)]}.example{paths[(i + k) % len(paths)]}"
+                rows.append((url.format(word, *others), blocked))
+    return spark.createDataFrame(rows, "url string, blocked int")
 
 
 class UrlClassifier(NamedTuple):
@@ -117,7 +120,7 @@ class UrlClassifier(NamedTuple):
 
 
 def fit_url_classifier(labelled: DataFrame, sizes: tuple[int, ...] = (3, 4, 5),
-                       buckets: int = 4096, penalty: float = 0.02) -> UrlClassifier:
+                       buckets: int = 4096, penalty: float = 0.0005) -> UrlClassifier:
     """Fit on a small table (url, blocked); rows without url or label are left out.
 
     A few empty URLs labelled as allowed join the rows, so that a URL without
@@ -125,13 +128,11 @@ def fit_url_classifier(labelled: DataFrame, sizes: tuple[int, ...] = (3, 4, 5),
     """
     empty = labelled.sparkSession.range(20).select(F.lit("").alias("url"), F.lit(0).alias("blocked"))
     found = ngram_buckets(url_host(F.col("url")), url_path(F.col("url")), sizes, buckets)
-    counts = F.aggregate(
-        F.col("grams"), F.array_repeat(F.lit(0.0), buckets), lambda acc, b: F.transform(
-            acc, lambda x, i: F.when(i == b, x + 1).otherwise(x)))
+    # The table is small, so its counts pass through the Spark driver.
     rows = (labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select("url", "blocked")
-            .union(empty)
-            .select(found.alias("grams"), F.col("blocked").cast("double").alias("label"))
-            .select(array_to_vector(counts).alias("features"), "label"))
+            .union(empty).select(found.alias("grams"), F.col("blocked").cast("double").alias("label")).collect())
+    rows = labelled.sparkSession.createDataFrame(
+        [(Vectors.sparse(buckets, dict(Counter(r["grams"]))), r["label"]) for r in rows], ["features", "label"])
     model = LogisticRegression(regParam=penalty, maxIter=100, standardization=False).fit(rows)
     return UrlClassifier([float(w) for w in model.coefficients], float(model.intercept), sizes)
 

@@ -8,6 +8,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from impressa.llm import quality_rules, sharding, url_filter
 from impressa.llm.queries import URL_RULES
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose
@@ -96,3 +98,17 @@ def test_odd_rows_are_sharded_too(spark):
 
 def test_checksums_are_unsigned(spark):
     assert spark.sql("SELECT crc32('ab')").first()[0] == zlib.crc32(b"ab")
+
+
+def test_classifier_judges_urls_it_has_not_seen(spark):
+    labelled = url_filter.labelled_urls(spark).cache()
+    held_out = F.pmod(F.xxhash64("url"), F.lit(4)) == 0
+    model = url_filter.fit_url_classifier(labelled.where(~held_out))
+    rest = labelled.where(held_out).withColumn("page_id", F.monotonically_increasing_id()).cache()
+    verdicts = url_filter.judge_urls(rest, [], model).join(rest, "page_id")
+    right = (F.col("verdict") == "block") == (F.col("blocked") == 1)
+    assert verdicts.agg(F.avg(right.cast("int"))).first()[0] >= 0.9
+    harmless = ["https://shop.example/essex-county", "https://www.alphabet-school.example/term"]
+    pages = spark.createDataFrame(list(enumerate(harmless)), "page_id int, url string")
+    assert {r["verdict"] for r in url_filter.judge_urls(pages, [], model).collect()} == {"allow"}
+    assert url_filter.judge_urls(pages.limit(0), [], model).count() == 0
