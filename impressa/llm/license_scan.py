@@ -12,29 +12,96 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Notices as they stand in texts and file headers.
+#: Notices as they stand in texts and file headers, and the terms of short licenses.
+#: Words in braces tell a license from others: they must stand in a text as they are.
 NOTICES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+    "MIT": [
+        "Released under the {MIT} License.",
+        "Licensed under the {MIT} License.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        'software and {associated} documentation files (the "Software"), to {deal} in the Software '
+        "without restriction"],
+    "BSL-1.0": [
+        "Distributed under the {Boost} Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or {organization} obtaining a "
+        "copy of the software and {accompanying} documentation covered by this license"],
+    "ISC": [
+        "Licensed under the {ISC} License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose {with or "
+        "without fee} is hereby granted, {provided} that the above copyright notice and this "
+        "permission notice appear in all copies."],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose {with or "
+        "without fee} is hereby granted."],
+    "BSD": ["Licensed under the {BSD License}."],
+    "BSD-2-Clause": [
+        "Licensed under the {BSD 2-Clause} License.",
+        "{Redistribution} and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met: Redistributions of source code "
+        "must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer. Redistributions in binary form must {reproduce} the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution."],
+    "BSD-3-Clause": [
+        "Licensed under the {BSD 3-Clause} License.",
+        "{Redistribution} and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met: Redistributions of source code "
+        "must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer. Redistributions in binary form must {reproduce} the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. Neither the name of the copyright holder nor the "
+        "names of its contributors may be used to {endorse} or promote products derived from this "
+        "software without specific prior written permission."],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "Licensed under the {Apache} License, Version {2.0}.",
+        'Licensed under the {Apache} License, Version {2.0} (the "License"); you may not use this file '
         "except in compliance with the License."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}."],
+    "GPL-2.0": [
+        "This work is licensed under the {GNU General Public License}, {version 2}.",
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the {GNU General Public License} as published by the Free Software Foundation; either "
+        "{version 2} of the License, or (at your option) any later version."],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
+        "This work is licensed under the {GNU General Public License}, {version 3}.",
         "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version."],
+        "of the {GNU General Public License} as published by the Free Software Foundation, either "
+        "{version 3} of the License, or (at your option) any later version."],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the {GNU Lesser General Public License} as published by the Free Software Foundation; "
+        "either {version 2.1} of the License, or (at your option) any later version."],
+    "LGPL-3.0": [
+        "This work is licensed under the {GNU Lesser General Public License}, {version 3}."],
+    "AGPL-3.0": [
+        "This work is licensed under the {GNU Affero General Public License}, {version 3}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the {GNU Affero General Public License} as published by the Free Software Foundation, "
+        "either {version 3} of the License, or (at your option) any later version."],
+    "Unlicense": [
+        "This is free and {unencumbered} software released into the public domain."],
+    "CC0-1.0": ["Licensed under {CC0 1.0}."],
     "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
-    "all-rights-reserved": ["All rights reserved."],
+        "Licensed under {CC BY 4.0}.",
+        "This work is licensed under a Creative Commons {Attribution 4.0} International License."],
+    "CC-BY-SA-4.0": [
+        "Licensed under {CC BY-SA 4.0}.",
+        "This work is licensed under a Creative Commons {Attribution-ShareAlike 4.0} International "
+        "License."],
+    "CC-BY-NC-4.0": [
+        "Licensed under {CC BY-NC 4.0}.",
+        "This work is licensed under a Creative Commons {Attribution-NonCommercial 4.0} "
+        "International License."],
+    "CC-BY-ND-4.0": ["Licensed under {CC BY-ND 4.0}."],
+    "CC-BY-NC-SA-4.0": ["Licensed under {CC BY-NC-SA 4.0}."],
+    "CC-BY-NC-ND-4.0": ["Licensed under {CC BY-NC-ND 4.0}."],
+    "all-rights-reserved": ["{All rights reserved}."],
 }
 
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -82,52 +149,79 @@ def patience_align(text: list[str], template: list[str]) -> list[tuple[int, int]
     return sorted(aligned)
 
 
+class Template(NamedTuple):
+    """The words of a notice, and those that tell it from others."""
+
+    license: str
+    words: list[str]
+    telling: list[range]  # positions of words that must follow each other in a text too
+    lead: int  # position of the telling word around which texts are searched
+    reach: int  # characters around it that hold the notice and a few inserted words
+
+    @classmethod
+    def of(cls, license: str, notice: str) -> Template:
+        words: list[str] = []
+        telling = []
+        for i, part in enumerate(re.split("[{}]", notice)):
+            found = [w.lower() for w in _WORD.findall(part)]
+            if i % 2:
+                telling.append(range(len(words), len(words) + len(found)))
+            words += found
+        # The longest words are the rarest.
+        lead = max((i for t in telling or [range(len(words))] for i in t),
+                   key=lambda i: (words.count(words[i]) == 1, len(words[i]), -i))
+        return cls(license, words, telling, lead, sum(map(len, words)) * 2 + 40)
+
+
 class NoticeFinder:
     """Finds every place of a text that covers enough of a template."""
 
     def __init__(self, notices: Mapping[str, list[str]], coverage: float):
         self.coverage = coverage
-        self.templates = [(name, [w.lower() for w in _WORD.findall(t)])
-                          for name, texts in notices.items() for t in texts]
-        # A place that covers a template holds one of any k of its words, if k
-        # words are more than may be missing; the longest words are the rarest.
-        self.leads: dict[str, set[int]] = {}
-        for i, (_, words) in enumerate(self.templates):
-            missing = int(len(words) * (1 - coverage) + 1e-9)
-            chosen, held = set(), 0
-            for w, n in sorted(Counter(words).items(), key=lambda x: (-len(x[0]), x[0])):
-                if held > missing:
-                    break
-                chosen.add(w)
-                held += n
-            for w in chosen:
-                self.leads.setdefault(w, set()).add(i)
+        self.leads: dict[str, list[Template]] = {}
+        for template in (Template.of(name, t) for name, texts in notices.items() for t in texts):
+            self.leads.setdefault(template.words[template.lead], []).append(template)
         lead = "|".join(sorted(map(re.escape, self.leads), key=lambda w: (-len(w), w)))
-        self.any_lead = re.compile(rf"(?<![^\W_])(?:{lead})(?![^\W_])", re.I)
+        self.any_lead = re.compile(rf"(?<![^\W_])(?<![^\W_][.-])(?:{lead})(?![.-]?[^\W_])", re.I)
+
+    def _align(self, text: str, template: Template, begin: int, lead: tuple[int, int],
+               end: int) -> tuple[float, int, int, int] | None:
+        """(coverage, words aligned, first character, end) of the notice around a lead, if any."""
+        left = list(_WORD.finditer(text, max(begin, lead[0] - template.reach), lead[0]))
+        right = list(_WORD.finditer(text, lead[1], min(end, lead[1] + template.reach)))
+        at, middle = template.lead, len(left)
+        place = {b: a for a, b in patience_align([m[0].lower() for m in left], template.words[:at])}
+        place[at] = middle
+        place |= {at + 1 + b: middle + 1 + a for a, b in
+                  patience_align([m[0].lower() for m in right], template.words[at + 1:])}
+        if len(place) < self.coverage * len(template.words) or any(
+                place.get(i) != place.get(t[0], -len(t)) + i - t[0] for t in template.telling for i in t):
+            return None
+        spans = [*(m.span() for m in left), lead, *(m.span() for m in right)]
+        return (len(place) / len(template.words), len(place),
+                spans[min(place.values())][0], spans[max(place.values())][1])
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """(license, coverage, first character, end) of each notice, best template per place."""
-        found: list[tuple[float, int, str, int, int]] = []
-        covered_to: dict[int, int] = {}
+        leads: dict[str, list[tuple[int, int]]] = {}
         for lead in self.any_lead.finditer(text):
-            for i in self.leads[lead[0].lower()]:
-                if covered_to.get(i, -1) >= lead.end():
-                    continue
-                name, template = self.templates[i]
-                # Enough text around the lead for the template and a few inserted words.
-                around = sum(map(len, template)) * 2 + 40
-                begin = max(0, lead.start() - around)
-                words = [m for m in _WORD.finditer(text, begin, lead.end() + around)]
-                aligned = patience_align([m[0].lower() for m in words], template)
-                share = len(aligned) / len(template)
-                if share >= self.coverage:
-                    start, end = words[aligned[0][0]].start(), words[aligned[-1][0]].end()
-                    if end - start <= around:
-                        covered_to[i] = end
-                        found.append((share, len(aligned), name, start, end))
+            leads.setdefault(lead[0].lower(), []).append(lead.span())
+        found = []
+        for word, spans in leads.items():
+            # A notice ends before the same word comes again, so repeated ones stay apart.
+            begins = [0, *(end for _, end in spans)]
+            ends = [*(start for start, _ in spans[1:]), len(text)]
+            for template in self.leads.get(word, []):
+                for begin, lead, end in zip(begins, spans, ends):
+                    notice = self._align(text, template, begin, lead, end)
+                    if notice:
+                        found.append((template.license, *notice))
         kept: list[tuple[str, float, int, int]] = []
-        for share, _, name, start, end in sorted(found, key=lambda x: (-x[0], -x[1], x[2], x[3])):
-            if all(end <= s or start >= e for _, _, s, e in kept):
+        taken: list[tuple[int, int]] = []  # in order, without overlaps
+        for name, share, _, start, end in sorted(found, key=lambda x: (-x[2], -x[1], x[0], x[3])):
+            i = bisect_left(taken, (start, end))
+            if (i == 0 or taken[i - 1][1] <= start) and (i == len(taken) or end <= taken[i][0]):
+                taken.insert(i, (start, end))
                 kept.append((name, share, start, end))
         return sorted(kept, key=lambda x: x[2])
 
@@ -137,10 +231,14 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] | None = Non
     """One row per document: doc_id and licenses, an array in the order of the text.
 
     Each entry has license, coverage (share of the template's words aligned),
-    start and length in characters. Of overlapping matches the one with the
-    better coverage stays, then the longer. Documents without a notice, NULL
-    and empty texts have an empty array; other columns are ignored and
+    start and length in characters. Of overlapping matches the one with more
+    aligned words stays, then the better covered. Documents without a notice, NULL
+    and empty texts have an empty array, an empty table gives an empty one;
+    texts of any length are searched to their end, other columns are ignored and
     repeated rows stay. Case, punctuation and line breaks don't matter.
+
+    `notices` maps a license to its notices, written as in `NOTICES`. A notice
+    without words in braces must keep its longest word.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     finder = NoticeFinder(NOTICES if notices is None else notices, coverage)

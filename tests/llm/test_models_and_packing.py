@@ -94,6 +94,51 @@ def test_notices_are_found_with_their_places(spark):
     assert license_scan.scan_licenses(odd_documents(spark)).count() == len(ODD_TEXTS) + 2
 
 
+@pytest.mark.parametrize("text, licenses", [
+    ("Released under the BSD License.", ["BSD"]),
+    ("Licensed under the ISC License.", ["ISC"]),
+    ("Licensed under the Zed License.", []),  # a made-up name
+    ("Licensed under the MIT-style License.", []),
+    ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.", []),
+    ("Intro. (c) A. All rights reserved. (c) B. All rights reserved. More.", ["all-rights-reserved"] * 2),
+    ("All rightſ reſerved.", []),
+])
+def test_words_that_tell_licenses_apart_decide(text, licenses):
+    finder = license_scan.NoticeFinder(license_scan.NOTICES, 0.8)
+    assert [x[0] for x in finder.find(text)] == licenses
+
+
+def test_every_listed_notice_is_found_wrapped_edited_and_repeated():
+    finder = license_scan.NoticeFinder(license_scan.NOTICES, 0.8)
+    for name, notices in license_scan.NOTICES.items():
+        for notice in notices:
+            plain = notice.replace("{", "").replace("}", "")
+            words = plain.split()
+            if len(words) > 12:
+                words[1] = "changed"
+            wrapped = "\n * ".join(" ".join(words[i:i + 7]) for i in range(0, len(words), 7))
+            text = f"Words of the license before.\n{wrapped}\nAnd the others.\n{plain}\n{plain}"
+            assert [x[0] for x in finder.find(text)] == [name] * 3, text
+
+
+def test_alignment_of_distinct_words_is_the_longest_common_subsequence():
+    draw = random.Random(8)
+    for _ in range(200):
+        text, template = (draw.sample(range(14), draw.randrange(12)) for _ in range(2))
+        last = [0] * (len(template) + 1)
+        for x in text:
+            row = [0]
+            for i, y in enumerate(template):
+                row.append(last[i] + 1 if x == y else max(last[i + 1], row[i]))
+            last = row
+        aligned = license_scan.patience_align(text, template)
+        assert all(text[i] == template[j] for i, j in aligned)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(aligned, aligned[1:]))
+        assert len(aligned) == last[-1]
+
+
 def test_alignment_anchors_on_unique_words():
     text, template = "x the a b the c d the".split(), "the a the c the".split()
     aligned = license_scan.patience_align(text, template)
