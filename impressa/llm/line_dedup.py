@@ -1,6 +1,7 @@
 """Removal of passages of lines that an earlier document already holds.
 
-Every three consecutive lines of a document form a window. A window that
+Every three consecutive lines of a document form a window, and all lines of a
+shorter document form one. A window that
 occurs more than once in the whole corpus stays where it occurs first (by
 document, then by line) and is covered everywhere else; covered windows that
 overlap merge into longer passages, and their lines are removed.
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from impressa.session import written
+
 WINDOW_LINES = 3
 
 
@@ -25,7 +28,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text in enumerate(batch.column("text").to_pylist()):
             lines = [(i, x.strip()) for i, x in enumerate((text or "").split("\n"))]
             lines = [(i, x) for i, x in lines if x]
-            for k in range(len(lines) - WINDOW_LINES + 1):
+            for k in range(max(len(lines) - WINDOW_LINES + 1, min(len(lines), 1))):
                 window = lines[k:k + WINDOW_LINES]
                 joined = "\n".join(x for _, x in window)
                 rows.append(row)
@@ -68,24 +71,27 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are compared without the white space around them; lines of white
     space alone are skipped when windows are formed, and go only inside a
-    removed passage. A text of fewer than three lines has no window and stays
-    as it is, as does a NULL text. An exact copy of an earlier document loses
+    removed passage. A text of one or two lines goes only if an earlier text
+    consists of the same lines. NULL, empty and blank texts stay as they are, and
+    an empty table gives an empty one. An exact copy of an earlier document loses
     every line. Repeated rows (same doc_id and text) count as one document and
     are treated alike. Other columns are ignored.
 
     A window that millions of documents share is found by an aggregate that
-    Spark combines on the map side; the join of windows with the repeated ones
-    is left to adaptive execution, which splits a skewed key.
+    Spark combines on the map side. The repeated windows are written to the
+    shared folder, since adaptive execution splits a skewed key only in a join
+    with a stored table.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     doc = F.struct("doc_id", F.xxhash64("text").alias("of_text"))
     keyed = docs.select(doc.alias("doc"), "text")
     doc_type = f"struct<doc_id:{id_type},of_text:bigint>"
     windows = keyed.mapInArrow(_windows, f"window binary, doc {doc_type}, first int, last int")
-    repeated = (windows.groupBy("window")
-                .agg(F.min(F.struct("doc", "first")).alias("kept"),
-                     F.max(F.struct("doc", "first")).alias("latest"))
-                .where(F.col("kept") < F.col("latest")).select("window", "kept"))
+    repeated = written(windows.groupBy("window")
+                       .agg(F.min(F.struct("doc", "first")).alias("kept"),
+                            F.max(F.struct("doc", "first")).alias("latest"))
+                       .where(F.col("kept") < F.col("latest")).select("window", "kept"),
+                       "repeated-lines")
     spans = (windows.join(repeated, "window")
              .where(F.struct("doc", "first") > F.col("kept"))
              .groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans")))

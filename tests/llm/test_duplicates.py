@@ -18,10 +18,10 @@ def _without_windows(texts):
     first, spans = {}, {}
     for d, text in enumerate(texts):
         lines = [(i, x.strip()) for i, x in enumerate((text or "").split("\n")) if x.strip()]
-        for k in range(len(lines) - 2):
+        for k in range(max(len(lines) - 2, min(len(lines), 1))):
             window = tuple(x for _, x in lines[k:k + 3])
             if first.setdefault(window, (d, lines[k][0])) != (d, lines[k][0]):
-                spans.setdefault(d, set()).update(range(lines[k][0], lines[k + 2][0] + 1))
+                spans.setdefault(d, set()).update(range(lines[k][0], lines[k:k + 3][-1][0] + 1))
     return [None if t is None else
             "\n".join(x for i, x in enumerate(t.split("\n")) if i not in spans.get(d, ()))
             for d, t in enumerate(texts)]
