@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impressa.llm.components import connected_components
-from impressa.llm.packed_columns import binary, pack_by, unpack
+from impressa.llm.packed_columns import binary, pack_by, pack_texts, unpack, unpack_texts
 from impressa.llm.text_hashing import hash_words, mix
 
 #: Bounds of a block of the matrix: rows, and n-grams in all rows together.
@@ -110,17 +110,6 @@ def _part_values(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _shortened(grams: np.ndarray) -> bytes:
-    """The lowest six bytes of each n-gram, enough to tell those of one block apart."""
-    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def _restored(grams: bytes) -> np.ndarray:
-    whole = np.zeros((len(grams) // 6, 8), np.uint8)
-    whole[:, :6] = np.frombuffer(grams, np.uint8).reshape(-1, 6)
-    return whole.view("<u8")[:, 0]
-
-
 def _lowest(value: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents by the values they have: each value, its lowest document, and the pairs.
 
@@ -237,21 +226,16 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
                                        ngram_sets(batch.column("text"), words)))
         return _group_values(found, parts)
 
-    def load_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                part = batch.slice(begin, 1000)
-                grams = [_shortened(g) for g in ngram_sets(part.column("text"), words)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("doc_id", "cluster", "level", "blocks")),
-                     pa.array(grams, pa.binary())], ["doc_id", "cluster", "level", "blocks", "grams"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pack_texts(batch.column("text"))], ["doc_id", "packed"])
 
     def multiply(block: pa.Table) -> pa.Table:
         i, j = block["i"][0].as_py(), block["j"][0].as_py()
         own = block["own"].to_numpy()
-        links = _linked(block["doc_id"].to_numpy(),
-                        [_restored(g) for g in block["grams"].to_pylist()],
-                        own == i, own == j, percent)
+        sets = list(ngram_sets(unpack_texts(block["packed"]), words))
+        links = _linked(block["doc_id"].to_numpy(), sets, own == i, own == j, percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()),
                          "b": pa.array([y for _, y in links], pa.int64())})
 
@@ -281,12 +265,15 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
             F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
     wanted = (placed.join(blocks.where("rows > 1 AND top = level"), ["cluster", "level"])
               .select("doc_id", "cluster", "level", "blocks"))
-    sets = docs.join(wanted, "doc_id").mapInArrow(
-        load_sets, "doc_id bigint, cluster bigint, level int, blocks int, grams binary")
-    paired = (sets.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    # A packed text takes less than half the space of its n-grams, which each block
+    # finds again.
+    packed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
+        pack, "doc_id bigint, packed binary")
+    paired = (packed.join(wanted, "doc_id")
+              .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-              .select("cluster", "level", "i", "j", "own", "doc_id", "grams"))
+              .select("cluster", "level", "i", "j", "own", "doc_id", "packed"))
     links = paired.groupBy("cluster", "level", "i", "j").applyInArrow(multiply, "a bigint, b bigint")
 
     # Rows of equal sets are linked with the lowest of them.

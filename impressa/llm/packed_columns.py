@@ -1,4 +1,4 @@
-"""Columns of integers packed into one binary value.
+"""Columns of integers packed into one binary value, and packed texts.
 
 Millions of small records (a hash and the place where it stands) are cheaper
 to shuffle as a few long values than as a row each.
@@ -45,3 +45,15 @@ def pack_by(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes
 
 def binary(values: list[bytes]) -> pa.Array:
     return pa.array(values, pa.binary())
+
+
+def pack_texts(texts: pa.Array) -> pa.Array:
+    """Each text compressed on its own."""
+    write = zstandard.ZstdCompressor(level=3)
+    return binary([write.compress(t or b"") for t in texts.cast(pa.binary()).to_pylist()])
+
+
+def unpack_texts(packed: pa.ChunkedArray) -> pa.Array:
+    """The texts that `pack_texts` compressed."""
+    read = zstandard.ZstdDecompressor()
+    return binary([read.decompress(t) for t in packed.to_pylist()]).view(pa.string())
