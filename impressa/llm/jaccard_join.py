@@ -11,8 +11,10 @@ possible n-grams are dealt into more than d parts by their hash, two linked
 sets agree in one part at least. So rows meet only if they have a part in
 common, and no link is lost.
 
-A part that is empty in both sets says nothing. So there are some parts to
-spare: linked sets then agree in more parts than are usually empty. Two linked
+A part with a single common n-gram, or none, says little. So there are parts to
+spare: linked sets then agree in m parts, and each can leave out the m - 1 of
+its parts that hold the fewest n-grams. One of those they agree in is left, for
+equal parts have equal sizes and so the same place in the order. Two linked
 sets that agree in empty parts alone both have more of these than there are
 parts to spare; such sets are dealt out anew by another hash.
 """
@@ -60,38 +62,43 @@ def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield np.unique(grams)
 
 
+def _parts_for(differing: int) -> int:
+    """Parts to deal sets into that differ in so many n-grams at most."""
+    return differing + 2 + differing // 2
+
+
 def part_counts(size: int, percent: int) -> list[int]:
     """Numbers of parts under which a set of this size meets all sets it may be linked with.
 
     The larger set of a pair decides, so a set also takes part under the
     numbers of those somewhat larger. Numbers come from a grid of steps of a
-    half, so that these are few. Sets that can only be linked with equal ones
+    quarter, so that these are few. Sets that can only be linked with equal ones
     need none.
     """
     def parts(larger: int) -> int:
         differing, step = 2 * larger * (100 - percent) // (100 + percent), 1
-        while differing and step < differing + 2 + differing // 8:
-            step += max(1, step // 2)
+        while differing and step < _parts_for(differing):
+            step += max(1, step // 4)
         return step
 
     most = parts(size * 100 // percent)
     steps, step = [], parts(size)
     while step <= most:
         steps.append(step)
-        step += max(1, step // 2)
+        step += max(1, step // 4)
     return [s for s in steps if s > 1]
 
 
 def _spare(parts: int) -> int:
     """In how many parts at least linked sets agree under this number of parts, less one."""
     differing = parts - 2
-    while differing + 2 + differing // 8 > parts:
+    while _parts_for(differing) > parts:
         differing -= 1
     return parts - differing - 1
 
 
 def _part_values(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One 64-bit value for the content of each part of a set."""
+    """One 64-bit value for the content of each part of a set, without its smallest parts."""
     out = []
     for parts in part_counts(len(grams), percent):
         for deal in range(DEALS):
@@ -102,9 +109,13 @@ def _part_values(grams: np.ndarray, percent: int) -> np.ndarray:
             cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
             label = np.arange(parts, dtype=np.uint64) + np.uint64((parts << 32) + (deal << 60))
             values = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(label))
-            filled = cuts[1:] > cuts[:-1]
-            done = parts - filled.sum() <= _spare(parts)
-            out.append(values if deal == DEALS - 1 and not done else values[filled])
+            sizes = np.diff(cuts)
+            # Large parts first, equal sizes by value: the same order for every set.
+            rank = (values >> np.uint64(8)) | ((255 - np.minimum(sizes, 255)).astype(np.uint64) << np.uint64(56))
+            left = parts - _spare(parts)
+            kept = np.argpartition(rank, left - 1)[:left]
+            done = sizes[kept].all()
+            out.append(values[kept if done or deal == DEALS - 1 else kept[sizes[kept] > 0]])
             if done:
                 break
     return np.concatenate(out) if out else np.zeros(0, np.uint64)

@@ -70,6 +70,20 @@ def test_linked_groups_equal_all_pairs(spark, monkeypatch, percent, words, block
     assert [rows[i] for i in range(len(texts))] == _components(texts, percent, words)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_have_a_part_in_common(percent):
+    draw = np.random.default_rng(percent)
+    for size in [*range(1, 60), *draw.integers(60, 3000, 60).tolist()]:
+        grams = draw.integers(0, 2**64, 2 * size, np.uint64)
+        # The most n-grams that may be taken away or exchanged in linked sets.
+        fewer = size - size * (100 - percent) // 100
+        other = size * (100 - percent) // (100 + percent)
+        for near in (grams[:fewer], grams[other:size + other]):
+            shared = np.intersect1d(jaccard_join._part_values(np.unique(grams[:size]), percent),
+                                    jaccard_join._part_values(np.unique(near), percent))
+            assert len(shared) or len(near) == size and other == 0
+
+
 def test_components_of_chains_and_hubs(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "x bigint, y bigint")).collect()
