@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.llm import decontamination, jaccard_join, line_dedup, packing, quality_rules
-from impressa.session import fresh_dir
+from impressa.session import fresh_dir, written
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -38,6 +38,15 @@ def _unkeyed(changed: DataFrame, text: str, columns: list[str]) -> DataFrame:
             .withColumn("n_chars", F.length("text").cast("bigint")).select(*columns))
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose doc_id isn't among those dropped.
+
+    These are written first, so that Spark knows their size: while they are few
+    it broadcasts them and no text is shuffled, otherwise both sides are.
+    """
+    return docs.join(written(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
+
+
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that don't read like prose, and documents that are mostly such lines."""
     judged = quality_rules.apply_quality_rules(_keyed(docs))
@@ -57,14 +66,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     repeat a doc_id that is kept.
     """
     groups = jaccard_join.jaccard_components(docs, percent=80, words=5)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    return _without(docs, groups.where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return _without(docs, leaks)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
