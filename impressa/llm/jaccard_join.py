@@ -26,7 +26,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,55 +120,66 @@ def _part_values(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _lowest(value: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents by the values they have: each value, its lowest document, and the pairs.
+def _values_by_part(found: Iterator[tuple[int, np.ndarray]], percent: int,
+                    parts: int) -> Iterator[pa.RecordBatch]:
+    """A task's documents with the values of their parts, packed with those that go the same way.
 
-    Pairs tie every other document of a value to its lowest. Documents often
-    share many values; their pair is given once.
+    Of the equal sets that a task sees together, only the one of the lowest
+    document is sent: the others are known to be linked with it.
     """
+    lowest: dict[bytes, int] = {}
+    values: dict[bytes, np.ndarray] = {}
+    held = 0
+
+    def packed() -> pa.RecordBatch:
+        value = np.concatenate(list(values.values()))
+        doc = np.repeat(np.array([lowest[s] for s in values], np.int64), [len(v) for v in values.values()])
+        part, rows = zip(*pack_by(value % np.uint64(parts), value, doc))
+        return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), binary(list(rows))], ["part", "packed"])
+
+    for doc, grams in found:
+        same = hashlib.blake2b(grams, digest_size=16).digest()
+        if same in values:
+            lowest[same] = min(doc, lowest[same])
+        elif len(own := _part_values(grams, percent)):
+            lowest[same], values[same] = doc, own
+            held += len(own)
+        if held >= GROUPED_VALUES:
+            yield packed()
+            lowest.clear()
+            values.clear()
+            held = 0
+    if held:
+        yield packed()
+
+
+def _tied(part: pa.Table) -> pa.Table:
+    """The pairs (document, lowest document with the same value) of all values that meet in a part."""
+    value, doc = unpack(part.column("packed").to_pylist(), 2)
     order = np.lexsort([doc, value])
     value, doc = value[order], doc[order]
     new = np.append(True, value[1:] != value[:-1])[:len(value)]
     low = doc[new][np.cumsum(new) - 1]
-    return value[new], doc[new], np.unique(np.stack([doc, low], axis=1)[doc != low], axis=0)
+    pairs = np.unique(np.stack([doc, low], axis=1)[doc != low], axis=0)
+    return pa.table({"doc_id": pa.array(pairs[:, 0]), "lowest": pa.array(pairs[:, 1])})
 
 
-def _group_values(found: Iterator[tuple[np.ndarray, np.ndarray]], parts: int) -> Iterator[pa.RecordBatch]:
-    """Group a task's documents by the values of their parts: (document, its values) each.
+def meeting_groups(docs: DataFrame, percent: int, words: int, parts: int) -> DataFrame:
+    """The groups in which sets meet that may be linked: doc_id, lowest.
 
-    However many documents share a value, a task sends one of them into the
-    shuffle, packed with the values that go the same way. The pairs that tie
-    the others to it are known already.
+    Two sets with a part value in common are both in the group of the lowest
+    document that has this value. Groups aren't joined where they overlap, since
+    chance agreements tie ever more unrelated texts together as a corpus grows.
     """
-    def grouped(docs: list[np.ndarray], values: list[np.ndarray]) -> pa.RecordBatch:
-        value, doc, pairs = _lowest(np.concatenate(values), np.concatenate(docs))
-        order = np.argsort(doc, kind="stable")  # values of one document side by side pack well
-        value, doc = value[order], doc[order]
-        rows = [(p, False, v) for p, v in pack_by(value % np.uint64(parts), value, doc)]
-        rows += [(p, True, v) for p, v in pack_by(pairs[:, 0] % parts, pairs[:, 0], pairs[:, 1])]
-        part, known, packed = zip(*rows) if rows else ([], [], [])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(part, pa.int64()), pa.array(known, pa.bool_()), binary(list(packed))],
-            ["part", "known", "packed"])
-
-    docs, values, held = [], [], 0
-    for doc, part_values in found:
-        docs.append(np.full(len(part_values), doc, np.int64))
-        values.append(part_values)
-        held += len(part_values)
-        if held >= GROUPED_VALUES:
-            yield grouped(docs, values)
-            docs, values, held = [], [], 0
-    if held:
-        yield grouped(docs, values)
-
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = ((doc, grams) for batch in batches
+                 for doc, grams in zip(batch.column("doc_id").to_pylist(),
+                                       ngram_sets(batch.column("text"), words)))
+        return _values_by_part(found, percent, parts)
 
-def _tied(part: pa.Table) -> pa.Table:
-    """The pairs (document, lowest document) of all values that meet in a part."""
-    known, packed = part.column("known"), part.column("packed")
-    value, doc = unpack(packed.filter(pc.invert(known)).to_pylist(), 2)
-    pairs = np.concatenate([unpack(packed.filter(known).to_pylist(), 2).T, _lowest(value, doc)[2]])
-    return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+    tied = (docs.where("doc_id IS NOT NULL").mapInArrow(deal, "part bigint, packed binary")
+            .groupBy("part").applyInArrow(_tied, "doc_id bigint, lowest bigint").distinct().checkpoint())
+    return tied.union(tied.select("lowest", "lowest").distinct())
 
 
 def _linked(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
@@ -217,11 +227,11 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
     integer; rows without one get no component, rows that share one are one
     document for its links. Other columns are ignored and repeated rows stay.
 
-    Equal sets are one row of the matrix. Parts that several rows have in
-    common tie these into clusters; a cluster is split by size and into blocks,
-    each pair of blocks is multiplied on its own, and only enough links to connect its
-    groups leave a task. So copies and near copies, however many, neither meet
-    in one task nor multiply into pairs.
+    Equal sets are one row of the matrix. Rows that have a part in common meet in
+    a group; a large group is split into blocks, each pair of blocks is
+    multiplied on its own, and only enough links to connect its rows leave a
+    task. So copies and near copies, however many, neither meet in one task nor
+    multiply into pairs.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,12 +241,6 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
                 [batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()),
                  pa.array([d for _, d in found], pa.binary())], ["doc_id", "n_shingles", "same"])
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = ((doc, _part_values(grams, percent)) for batch in batches
-                 for doc, grams in zip(batch.column("doc_id").to_pylist(),
-                                       ngram_sets(batch.column("text"), words)))
-        return _group_values(found, parts)
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
@@ -258,24 +262,12 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
                                      F.first("n_shingles").alias("n_shingles"))
 
     parts = 1 + (known.agg(F.sum("n_shingles")).first()[0] or 0) // VALUES_PER_PART
-    met = connected_components(
-        docs.where("doc_id IS NOT NULL").mapInArrow(deal, "part bigint, known boolean, packed binary")
-        .groupBy("part").applyInArrow(_tied, "a bigint, b bigint"))
-    clusters = (met.select(F.col("a").alias("doc_id"), F.col("b").alias("cluster"))
-                .union(met.select("b", "b").distinct())
-                .join(rows.select("doc_id", "n_shingles"), "doc_id"))
-
-    # Linked sets differ in size by less than a level, or by one level: a set
-    # also visits the level above its own, if that has sets of its own.
-    level = F.floor(F.log("n_shingles") / F.log(F.lit(100.1 / percent))).cast("int")
-    placed = clusters.select("doc_id", "cluster", "n_shingles", level.alias("at")).withColumn(
-        "level", F.explode(F.array(F.col("at"), F.col("at") + 1)))
-    blocks = placed.groupBy("cluster", "level").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("at").alias("top"), F.greatest(
+    groups = meeting_groups(docs, percent, words, parts).join(rows.select("doc_id", "n_shingles"), "doc_id")
+    blocks = groups.groupBy("lowest").agg(
+        F.count(F.lit(1)).alias("rows"), F.greatest(
             F.ceil(F.count(F.lit(1)) / BLOCK_ROWS),
             F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
-    wanted = (placed.join(blocks.where("rows > 1 AND top = level"), ["cluster", "level"])
-              .select("doc_id", "cluster", "level", "blocks"))
+    wanted = groups.join(blocks.where("rows > 1"), "lowest").select("doc_id", "lowest", "blocks")
     # A packed text takes less than half the space of its n-grams, which each block
     # finds again.
     packed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
@@ -284,8 +276,8 @@ def jaccard_components(docs: DataFrame, percent: int = 90, words: int = 3) -> Da
               .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-              .select("cluster", "level", "i", "j", "own", "doc_id", "packed"))
-    links = paired.groupBy("cluster", "level", "i", "j").applyInArrow(multiply, "a bigint, b bigint")
+              .select("lowest", "i", "j", "own", "doc_id", "packed"))
+    links = paired.groupBy("lowest", "i", "j").applyInArrow(multiply, "a bigint, b bigint")
 
     # Rows of equal sets are linked with the lowest of them.
     same = known.join(rows.select("same", F.col("doc_id").alias("lowest")), "same")

@@ -70,6 +70,18 @@ def test_linked_groups_equal_all_pairs(spark, monkeypatch, percent, words, block
     assert [rows[i] for i in range(len(texts))] == _components(texts, percent, words)
 
 
+def test_chains_of_overlapping_texts_do_not_meet_in_one_group(spark):
+    draw = random.Random(8)
+    text = [f"w{draw.randrange(10**6)}" for _ in range(3000)]
+    # Each text starts ten words after the one before: it overlaps with seven on either side.
+    texts = [" ".join(text[i:i + 80]) for i in range(0, len(text) - 80, 10)]
+    groups: dict[int, set[int]] = {}
+    for row in jaccard_join.meeting_groups(documents(spark, texts), 80, 5, 3).collect():
+        groups.setdefault(row["lowest"], set()).add(row["doc_id"])
+    assert len(groups) > 50
+    assert all(max(g) - min(g) <= 7 for g in groups.values())
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_linked_sets_have_a_part_in_common(percent):
     draw = np.random.default_rng(percent)
