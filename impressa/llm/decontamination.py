@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from impressa.llm.text_hashing import Words, hash_words
 
 BUCKETS, DIMENSIONS, PASSAGE_WORDS = 1 << 14, 64, 32
-#: Documents whose passages span the latent space, on average at most. Word
-#: counts cover all documents, and all are searched.
-SAMPLE_DOCUMENTS = 20_000
 #: Benchmark items compared at once; more are taken in blocks.
 ITEMS_AT_ONCE = 5_000
 #: Windows are built of blocks of so many words. Each number of blocks is made
@@ -41,25 +38,39 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each bucket's words occur in a task's texts, and the passages these make."""
-    counts, passages = np.zeros(BUCKETS + 1, np.int64), 0
-    for batch in batches:
-        for words in hash_words(batch.column("text"), marks=False):
-            counts[:BUCKETS] += np.bincount(_buckets(words.hashes), minlength=BUCKETS)
-            passages += int((-(-np.diff(words.first) // PASSAGE_WORDS)).sum())
-    counts[BUCKETS] = passages
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS + 1)), pa.array(counts)],
-                                     ["bucket", "n"])
-
-
 def _random_matrix() -> np.ndarray:
     return np.random.default_rng(3).standard_normal((BUCKETS, DIMENSIONS)).astype(np.float32)
 
 
+def sum_groups(matrix: np.ndarray, rows: np.ndarray, begins: np.ndarray, width: int) -> np.ndarray:
+    """For each group of `rows`, which begin at `begins`, the sum of these rows of `matrix`.
+
+    Groups are filled up with a row of zeros to stretches of `width` rows, and these are added
+    side by side, which is several times faster than summing group by group.
+    """
+    sizes = np.diff(begins, append=len(rows))
+    stretches = -(-sizes // width)
+    first = np.cumsum(stretches) - stretches
+    padded = np.full(int(stretches.sum()) * width, len(matrix))
+    padded[np.arange(len(rows)) + np.repeat(first * width - begins, sizes)] = rows
+    padded = np.ascontiguousarray(padded.reshape(-1, width).T)
+    matrix = np.vstack([matrix, np.zeros((1, matrix.shape[1]), matrix.dtype)])
+    total = matrix[padded[0]]
+    taken = np.empty_like(total)
+    for places in padded[1:]:
+        np.take(matrix, places, axis=0, out=taken, mode="clip")
+        total += taken
+    return total if len(total) == len(begins) else np.add.reduceat(total, first, axis=0)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """T'TR for a task's passages, T their word counts and R the random matrix."""
-    random, total = _random_matrix(), np.zeros((BUCKETS, DIMENSIONS))
+    """How often each bucket's words occur in a task's texts, and T'TR for its passages.
+
+    T holds the word counts of passages and R is the random matrix. The row after
+    the last bucket has the number of passages.
+    """
+    random = _random_matrix()
+    counts, total = np.zeros(BUCKETS + 1, np.int64), np.zeros((BUCKETS + 1, DIMENSIONS))
     for batch in batches:
         for words in hash_words(batch.column("text"), marks=False):
             if not len(words.hashes):
@@ -67,17 +78,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bucket = _buckets(words.hashes)
             place = np.arange(len(bucket)) - np.repeat(words.first[:-1], np.diff(words.first))
             begins = np.flatnonzero(place % PASSAGE_WORDS == 0)
-            passage = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(bucket))))
-            product = np.add.reduceat(random[bucket], begins, axis=0)
-            order = np.argsort(bucket, kind="stable")
+            passage = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(bucket)))
+            product = sum_groups(random, bucket, begins, PASSAGE_WORDS)
+            order = np.argsort(bucket.astype(np.uint16), kind="stable")
             new = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-            total[bucket[order[new]]] += np.add.reduceat(product[passage[order]], new, axis=0)
+            total[bucket[order[new]]] += sum_groups(product, passage[order], new, 16)
+            counts[:BUCKETS] += np.bincount(bucket, minlength=BUCKETS)
+            counts[BUCKETS] += len(begins)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(BUCKETS)), *(pa.array(c) for c in total.T)],
-        ["bucket", *(f"c{i}" for i in range(DIMENSIONS))])
+        [pa.array(np.arange(BUCKETS + 1)), pa.array(counts), *(pa.array(c.astype(np.float32)) for c in total.T)],
+        ["bucket", "n", *(f"c{i}" for i in range(DIMENSIONS))])
 
 
-def fit_latent_space(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> np.ndarray:
+def fit_latent_space(docs: DataFrame) -> np.ndarray:
     """The latent vector of each word bucket, weighted by its rarity, (BUCKETS, dimensions).
 
     With T the word counts of passages, W the diagonal of inverse frequencies
@@ -85,22 +98,18 @@ def fit_latent_space(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
     TF-IDF matrix A = TW, since it equals A'A times another random matrix.
     Nystrom's formula turns it into singular vectors and values. Directions
     are scaled to equal variance, so that common words don't drown the rest.
+    All passages of all documents are in T.
     """
-    counted = (docs.select("text").mapInArrow(_count_words, "bucket bigint, n bigint")
-               .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(BUCKETS + 1)
-    counts[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
-    rarity = np.log1p(counts[BUCKETS] / (1 + counts[:BUCKETS]))
-
-    share = min(1.0, sample_documents / max(docs.count(), 1))
     columns = [f"c{i}" for i in range(DIMENSIONS)]
-    # The sample is bounded, so a few tasks hold it.
-    summed = (docs.select("text").sample(share, seed=5).repartition(8)
-              .mapInArrow(_sketch, "bucket bigint, " + ", ".join(f"{c} double" for c in columns))
-              .groupBy("bucket").agg(*[F.sum(c).alias(c) for c in columns]).toArrow())
-    sketch = np.zeros((BUCKETS, DIMENSIONS))
+    summed = (docs.select("text")
+              .mapInArrow(_sketch, "bucket bigint, n bigint, " + ", ".join(f"{c} float" for c in columns))
+              .groupBy("bucket").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in columns]).toArrow())
+    counts, sketch = np.zeros(BUCKETS + 1), np.zeros((BUCKETS + 1, DIMENSIONS))
+    counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
     sketch[summed["bucket"].to_numpy()] = np.stack(
         [summed[c].to_numpy() for c in columns], axis=1).reshape(-1, DIMENSIONS)
+    sketch = sketch[:BUCKETS]
+    rarity = np.log1p(counts[BUCKETS] / (1 + counts[:BUCKETS]))
 
     core = _random_matrix().T.astype(float) @ sketch
     values, vectors = np.linalg.eigh((core + core.T) / 2)

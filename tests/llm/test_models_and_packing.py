@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,25 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontamination.find_leaks(odd.limit(0), benchmark.limit(0)).count() == 0
 
 
+def test_the_latent_space_holds_the_words_of_every_document(spark):
+    rare = [f"rare{i} word{i} here{i}" for i in range(20)]
+    common = spark.range(25_000).selectExpr("id AS doc_id", "'the same few words' AS text")
+    latent = decontamination.fit_latent_space(common.union(documents(spark, rare)))
+    for text in rare:
+        words = next(decontamination.hash_words(pa.array([text]), marks=False))
+        vectors = latent[(words.hashes % np.uint64(decontamination.BUCKETS)).astype(int)]
+        assert (np.abs(vectors).max(axis=1) > 0).all()
+
+
+def test_rows_are_summed_by_group():
+    draw = np.random.default_rng(4)
+    matrix, rows = draw.integers(0, 9, (50, 3)).astype(float), draw.integers(0, 50, 400)
+    begins = np.array([0, 1, 2, 34, 66, 99, 300])
+    for width in (1, 16, 400):
+        assert (decontamination.sum_groups(matrix, rows, begins, width)
+                == np.add.reduceat(matrix[rows], begins)).all()
+
+
 def test_common_subsequence_equals_the_table():
     draw = random.Random(2)
     for _ in range(50):
@@ -183,3 +203,10 @@ def test_packing_round_trip(spark, tokenizer_file):
         assert found == tokenizer.encode([text])[0] + bytes(4)
         assert of_docs[doc_id][0][2] == len(found) // 4
     assert packing.pack_along_curve(docs.limit(0), tokenizer_file).count() == 0
+
+
+def test_first_words_of_lines_are_remembered_apart(tokenizer_file):
+    texts = ["One line.\nThe next\nThe last", "a\nb \nc\n d\n\ne\n", "\nf g\t\nh", "i\n'll j\r\nk\n\u4e2d \u00e9\n1"]
+    tokenizer = packing.DocumentTokenizer(tokenizer_file)
+    assert tokenizer.encode(texts) == tokenizer._whole(texts)
+    assert tokenizer.words["\nThe"]
