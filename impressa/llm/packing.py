@@ -104,18 +104,19 @@ class DocumentTokenizer:
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _learn(self, words: list[str]) -> None:
-        """Tokenize words, each after a space, in one text, and part their ids by length."""
-        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+        """Tokenize words, each after a space or line break, in one text, and part their ids by length."""
+        plain = [w if w[0] == "\n" else " " + w for w in words
+                 if w and not w[-1].isspace() and (w[0] == "\n" and not w[1].isspace() or not w[0].isspace())]
         self.words.update(dict.fromkeys(words))
         if not plain:
             return
         ids = np.array(self.tokenizer.encode_batch_fast(
-            [" " + " ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
-        lengths = np.fromiter((len(w.encode()) + 1 for w in plain), np.int64, len(plain))
+            ["".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        lengths = np.fromiter((len(w.encode()) for w in plain), np.int64, len(plain))
         cuts = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(lengths)) + 1
         raw, begin = ids.tobytes(), 0
         for word, end in zip(plain, cuts.tolist()):
-            self.words[word] = raw[4 * begin:4 * end]
+            self.words[word.removeprefix(" ")] = raw[4 * begin:4 * end]
             begin = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -123,9 +124,10 @@ class DocumentTokenizer:
             return self._whole(texts)
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        split = [t.split(" ") for t in texts]
-        new = set().union(*(s[1:] for s in split)) - self.words.keys()
-        self._learn(list(new))
+        # A line's first word is remembered with the line break before it.
+        split = [t.replace("\n", " \n").split(" ") for t in texts]
+        # A set's difference with the keys would go through all remembered words.
+        self._learn([w for w in set().union(*(s[1:] for s in split)) if w not in self.words])
         known = self.words.__getitem__
         out: list[bytes | None] = []
         for text, first, parts in zip(texts, self._whole([s[0] for s in split]), split):
